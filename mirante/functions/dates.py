@@ -90,9 +90,9 @@ def parse_flexible_date(text: Column) -> tuple[Column, Column]:
     impossible dates such as 31/02 are invalid. Blank handling is the caller's.
     """
     t = F.trim(text)
-    iso = F.when(t.rlike(_ISO), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-    slash = F.when(t.rlike(_SLASH), F.try_to_date(t, F.lit("dd/MM/yyyy")))
-    dash = F.when(t.rlike(_DASH), F.try_to_date(t, F.lit("dd-MM-yyyy")))
+    iso = F.when(t.rlike(_ISO), F.try_to_date(t, "yyyy-MM-dd"))
+    slash = F.when(t.rlike(_SLASH), F.try_to_date(t, "dd/MM/yyyy"))
+    dash = F.when(t.rlike(_DASH), F.try_to_date(t, "dd-MM-yyyy"))
     parsed = F.coalesce(iso, slash, dash)
     form = F.when(iso.isNotNull(), "iso").when(parsed.isNotNull(), "day_first").otherwise("invalid")
     return parsed, form
@@ -116,4 +116,4 @@ def month_year_text(d: Column) -> Column:
 def day_first_date(text: Column) -> Column:
     """``DD/MM/YYYY`` text (exactly) to a date; null when blank or impossible."""
     t = F.trim(text)
-    return F.when(t.rlike(_SLASH), F.try_to_date(t, F.lit("dd/MM/yyyy")))
+    return F.when(t.rlike(_SLASH), F.try_to_date(t, "dd/MM/yyyy"))
