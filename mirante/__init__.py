@@ -17,4 +17,12 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's Python helpers (used inside UDFs) with the tasks that
+# run them, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]
