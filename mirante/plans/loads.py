@@ -346,3 +346,59 @@ def audit_log_append_job(
     append_audit_log(rows, path)
     written = spark.read.parquet(path).where(F.col("run_id") == run_id)
     return written.select(*rows.columns)
+
+
+# ---------------------------------------------------------------- reconciliation
+
+
+class ReconciliationError(RuntimeError):
+    """Some site loaded a row count too far from what its source reported."""
+
+
+def reconcile_counts(log: DataFrame, records: DataFrame, tolerance: float = 0.05,
+                     source: str = DEFAULT_AUDIT_SOURCE) -> DataFrame:
+    """Rows loaded per site against the counts its successful loads reported.
+
+    Both sides are reduced to one row per site before the join, so the
+    record table is only counted, never shuffled whole.
+    """
+    reported = (
+        log.where((F.col("source") == source) & F.col("cnes").isNotNull() & F.col("success"))
+        .distinct()
+        .groupBy("cnes")
+        .agg(F.sum(F.coalesce("table_rows", F.lit(0))).cast("long").alias("expected"))
+    )
+    loaded = records.groupBy("cnes").agg(F.count(F.lit(1)).alias("loaded"))
+    joined = reported.join(loaded, "cnes", "left").withColumn("loaded", F.coalesce("loaded", F.lit(0)))
+    passed = F.when(F.col("expected") == 0, F.col("loaded") == 0).otherwise(
+        F.abs(F.col("loaded") - F.col("expected")) <= F.lit(tolerance) * F.col("expected")
+    )
+    return joined.select("cnes", "expected", "loaded", passed.alias("passed"))
+
+
+def enforce_reconciliation(report: DataFrame) -> None:
+    """Fail the run when any site is outside the tolerance."""
+    bad = report.where(~F.col("passed")).select("cnes").limit(20).collect()
+    if bad:
+        raise ReconciliationError("sites outside tolerance: " + ", ".join(r.cnes for r in bad))
+
+
+def reconcile_site_counts_sql(tolerance: float = 0.05) -> str:
+    return f"""
+WITH r AS (SELECT cnes, CAST(sum(coalesce(table_rows, 0)) AS BIGINT) AS expected
+           FROM (SELECT DISTINCT * FROM load_log WHERE source = 'historico_site' AND cnes IS NOT NULL AND success)
+           GROUP BY cnes),
+l AS (SELECT cnes, count(*) AS loaded FROM visit_records GROUP BY cnes)
+SELECT r.cnes, r.expected, coalesce(l.loaded, 0) AS loaded,
+  CASE WHEN r.expected = 0 THEN coalesce(l.loaded, 0) = 0
+       ELSE abs(coalesce(l.loaded, 0) - r.expected) <= {tolerance} * r.expected END AS passed
+FROM r LEFT JOIN l ON l.cnes = r.cnes
+"""
+
+
+def reconcile_site_counts_job(spark: SparkSession, tables_dir: str, tolerance: float = 0.05,
+                              fail_on_mismatch: bool = False) -> DataFrame:
+    report = reconcile_counts(load_log(spark, tables_dir), read_table(spark, tables_dir, "visit_records"), tolerance)
+    if fail_on_mismatch:
+        enforce_reconciliation(report)
+    return report

@@ -67,3 +67,21 @@ def test_closing_period_examples(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 7),), (dt.date(2024, 3, 8),), (dt.date(2024, 1, 5),)], "d date")
     out = [r.p for r in df.select(closing_period_start(F.col("d"), 7).alias("p")).collect()]
     assert out == [dt.date(2024, 2, 1), dt.date(2024, 3, 1), dt.date(2023, 12, 1)]
+
+
+def test_reconcile(spark, tables_dir):
+    out = loads.reconcile_site_counts_job(spark, tables_dir)
+    assert_same(out, tables_dir, loads.reconcile_site_counts_sql())
+
+
+def test_reconcile_examples(spark):
+    log = spark.createDataFrame(
+        [("historico_site", "a", True, 100), ("historico_site", "b", True, 100), ("historico_site", "c", True, 0)],
+        "source string, cnes string, success boolean, table_rows long")
+    recs = spark.createDataFrame([("a",)] * 95 + [("b",)] * 94, "cnes string")
+    out = {r.cnes: r.passed for r in loads.reconcile_counts(log, recs).collect()}
+    assert out == {"a": True, "b": False, "c": True}
+    import pytest as _pytest
+
+    with _pytest.raises(loads.ReconciliationError):
+        loads.enforce_reconciliation(loads.reconcile_counts(log, recs))
