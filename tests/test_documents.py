@@ -106,3 +106,51 @@ def test_case_ids_and_rulings(spark):
         "page_id long, url string, fetched_at timestamp_ntz, processo string, ultima_decisao_data string")
     out = {r.page_id: (r.outcome, r.ruling_page_id) for r in gazette.attach_rulings(ids, rulings).collect()}
     assert out == {1: ("link_without_date", 11), 2: ("no_case", None), 3: ("unavailable", None)}
+
+
+def _sections_by_loop(paragraphs, city="Rio de Janeiro"):
+    """Sequential statement of the sectioning rules, for comparison with the window plan."""
+    import re
+
+    body_rx = [re.compile(p.replace("{city}", city), re.I) for p in gazette.BODY_BOILERPLATE]
+    head_rx = [re.compile(p, re.I) for p in gazette.HEADING_BOILERPLATE]
+    sections, cur, in_head, new_block, seen = [], None, False, False, 0
+    for text, _cls, centred in paragraphs:
+        if text == "":
+            new_block = True
+            continue
+        if re.fullmatch(r"[.\s]*", text):
+            continue
+        seen += 1
+        if centred or seen == 1:
+            if not in_head:
+                cur = {"head": [], "blocks": []}
+                sections.append(cur)
+                in_head, new_block = True, True
+            cur["head"].append(text)
+            continue
+        in_head = False
+        if new_block or not cur["blocks"]:
+            cur["blocks"].append([])
+            new_block = False
+        cur["blocks"][-1].append(text)
+    out = []
+    kept = [s for s in sections if any(s["blocks"])]
+    for si, s in enumerate(kept):
+        head = "\n".join(h for h in s["head"] if not any(r.search(h) for r in head_rx))
+        for bi, block in enumerate(s["blocks"]):
+            body = [t for t in block if not any(r.search(t) for r in body_rx)]
+            out.extend((si, bi, ci, head, t) for ci, t in enumerate(body))
+    return out
+
+
+def test_sections_match_loop(spark, tables_dir):
+    from mirante.documents.markup import html_paragraphs
+
+    articles = gazette.web_pages(spark, tables_dir, "article")
+    expected = []
+    for r in articles.select("page_id", "html").collect():
+        expected.extend((r.page_id, *t) for t in _sections_by_loop(html_paragraphs(r.html)))
+    got = [(r.page_id, r.secao_indice, r.bloco_indice, r.conteudo_indice, r.cabecalho, r.conteudo)
+           for r in gazette.city_gazette(articles).collect()]
+    assert sorted(got) == sorted(expected)
