@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.documents.markup import fields_udf, table_rows_udf
+from mirante.documents.markup import case_page_udf, fields_udf, table_rows_udf
 from mirante.functions.text import normalize_case_id
 from mirante.session import scratch_path
 from mirante.sinks.staging import write_staging
@@ -60,11 +60,9 @@ def _first_field(name: str):
 def audit_court_case_rows(pages: DataFrame) -> DataFrame:
     """One row per case page: processo, assunto, relator, latest ruling, parties and representatives."""
     parsed = pages.select(
-        "page_id", "url", "fetched_at",
-        fields_udf(F.col("html")).alias("fields"),
-        table_rows_udf(DECISIONS_HEADING)(F.col("html")).alias("dec"),
-        table_rows_udf(PARTIES_HEADING)(F.col("html")).alias("par"),
-    )
+        "page_id", "url", "fetched_at", case_page_udf(DECISIONS_HEADING, PARTIES_HEADING)(F.col("html")).alias("c")
+    ).select("page_id", "url", "fetched_at", F.col("c.fields").alias("fields"), F.col("c.decisions").alias("dec"),
+             F.col("c.parties").alias("par"))
     latest = F.get(F.filter("dec.rows", lambda r: F.get(r, 1) == DECISION_KIND), 0)
     return parsed.select(
         "page_id", "url", "fetched_at",

@@ -154,3 +154,14 @@ def test_sections_match_loop(spark, tables_dir):
     got = [(r.page_id, r.secao_indice, r.bloco_indice, r.conteudo_indice, r.cabecalho, r.conteudo)
            for r in gazette.city_gazette(articles).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_digest(spark, tables_dir):
+    out = gazette.gazette_digest_job(spark, tables_dir)
+    rows = out.collect()
+    statuses = {r.digest_status for r in rows}
+    assert len(statuses) <= 1
+    if rows:
+        ranks = sorted({(r.heading_rank, r.heading.lower()) for r in rows})
+        assert [h for _, h in ranks] == sorted(h for _, h in ranks)
+        assert all(r.entries_in_heading == sum(1 for x in rows if x.heading == r.heading) for r in rows)
