@@ -70,3 +70,17 @@ def test_stock(spark):
     assert len(rows) == 1 and rows[0].volume == 1.5 and rows[0].preco_unitario is None
     assert rows[0].validade == dt.date(2025, 5, 6) and rows[0].data_particao == dt.date(2024, 5, 6)
     assert sorted(r.path[-12:] for r in rejected.collect()) == ["20240507.csv", "20240508.csv"]
+
+
+def test_dbf_reader(spark):
+    import struct
+
+    from mirante.sources.files import dbf_table, read_dbf
+
+    # A two-field dBASE III file built by hand for the test (one record deleted).
+    header = struct.pack("<BBBBIHH20x", 3, 124, 1, 1, 3, 32 + 64 + 1, 1 + 4 + 6)
+    header += struct.pack("<11sc4xB15x", b"COD", b"C", 4) + struct.pack("<11sc4xB15x", b"NOME", b"C", 6) + b"\r"
+    body = b" 0001Jo\xe3o  " + b"*0002xx    " + b" 0003      " + b"\x1a"
+    files = _files(spark, [("gs://d/a.dbf", header + body)])
+    rows = sorted((r.COD, r.NOME) for r in dbf_table(read_dbf(files)).collect())
+    assert rows == [("0001", "João"), ("0003", None)]
