@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.dates import ntz, parse_flexible_date
 from mirante.functions.keys import pipe_joined, uuid5
-from mirante.session import scratch_path
+from mirante.session import materialize, scratch_path
 from mirante.sources.tables import read_table
 
 MAP = "map<string,string>"
@@ -137,7 +137,7 @@ def newest_fetch(batches: DataFrame) -> str:
 
 def lab_results_load_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Split batches into requests, exams and results; write all three by load day; return requests."""
-    reqs = requests(lab_batches(spark, tables_dir))
+    reqs = materialize(requests(lab_batches(spark, tables_dir)))
     root = path or scratch_path(spark, "lab_results")
     day = F.to_date("fetched_at").alias("load_date")
     reqs.select(*REQUEST_COLUMNS, day).write.mode("append").partitionBy("load_date").parquet(f"{root}/requests")

@@ -58,3 +58,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     suffix = uuid.uuid4().hex
     return os.path.join(base, f"{name}-{suffix}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one parsed input feeds several outputs, so the parse (often a
+    Python step) runs once, and a lost executor re-reads the checkpoint
+    instead of re-parsing.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
