@@ -117,3 +117,14 @@ def day_first_date(text: Column) -> Column:
     """``DD/MM/YYYY`` text (exactly) to a date; null when blank or impossible."""
     t = F.trim(text)
     return F.when(t.rlike(_SLASH), F.try_to_date(t, "dd/MM/yyyy"))
+
+
+def sql_time(as_of: str, tz: bool = False) -> str:
+    """SQL text for a report time: a literal, or an SQL expression passed through when parenthesised."""
+    if as_of.startswith("("):
+        return as_of
+    return f"TIMESTAMPTZ '{as_of}'" if tz else f"TIMESTAMP '{as_of}'"
+
+
+def sql_date(day: str) -> str:
+    return day if day.startswith("(") else f"DATE '{day}'"

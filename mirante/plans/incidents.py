@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import completed_years
+from mirante.functions.dates import completed_years, sql_date
 from mirante.functions.text import blank_to_null, format_cpf
 from mirante.operators.ranking import global_rank
 from mirante.sources.tables import read_table
@@ -285,7 +285,7 @@ SELECT CAST(row_number() OVER (ORDER BY cid.id ASC NULLS LAST,
   paciente.data_nascimento AS data_nascimento, entrada_datahora AS entrada, saida_datahora AS saida,
   estabelecimento.id_cnes AS id_cnes, estabelecimento.nome AS estabelecimento,
   prontuario.fornecedor AS fornecedor, cid.id AS cid_id, cid.descricao AS cid_descricao
-FROM episodes WHERE data_particao = DATE '{day}'
+FROM episodes WHERE data_particao = {sql_date(day)}
 """
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import closing_period_start, month_year_text, ntz
+from mirante.functions.dates import closing_period_start, month_year_text, ntz, sql_date, sql_time
 from mirante.functions.labels import duration_label
 from mirante.session import scratch_path
 from mirante.sinks.staging import append_audit_log
@@ -83,7 +83,7 @@ def source_family_status(log: DataFrame, day, families=DEFAULT_FAMILIES) -> Data
 def source_family_status_sql(day: str, families=DEFAULT_FAMILIES) -> str:
     fams = " UNION ALL ".join(f"SELECT '{f}' AS family" for f in families)
     return f"""
-WITH cur AS ({LATEST_LOAD_STATUS_SQL}), d AS (SELECT * FROM cur WHERE reference_date = DATE '{day}'),
+WITH cur AS ({LATEST_LOAD_STATUS_SQL}), d AS (SELECT * FROM cur WHERE reference_date = {sql_date(day)}),
 fam AS ({fams})
 SELECT fam.family,
   coalesce(count(*) FILTER (WHERE d.success) > 0 AND count(*) FILTER (WHERE NOT d.success) = 0, false) AS ok,
@@ -148,7 +148,7 @@ def stale_tables_sql(as_of: str) -> str:
 SELECT destination_table,
   max(CASE WHEN success THEN coalesce(finished_at, started_at) END) AS last_updated,
   coalesce(CAST(max(CASE WHEN success THEN coalesce(finished_at, started_at) END) AS DATE)
-           = CAST(TIMESTAMP '{as_of}' AS DATE), false) AS updated_today
+           = CAST({sql_time(as_of)} AS DATE), false) AS updated_today
 FROM load_log WHERE destination_table IS NOT NULL GROUP BY destination_table
 """
 
@@ -272,7 +272,7 @@ def audit_rows(outcomes: DataFrame, run_id: str, as_of: str) -> DataFrame:
 def audit_log_append_sql(source: str, run_id: str, as_of: str) -> str:
     return f"""
 SELECT '{run_id}' AS run_id, cnes, source_table, destination_table, lower(trim(status)) AS status,
-  error_message, table_rows, coalesce(finished_at, TIMESTAMP '{as_of}') AS event_time
+  error_message, table_rows, coalesce(finished_at, {sql_time(as_of)}) AS event_time
 FROM load_log WHERE source = '{source}'
 """
 

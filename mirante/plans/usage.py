@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import ntz
+from mirante.functions.dates import ntz, sql_time
 from mirante.sources.tables import read_table
 
 ACCESS_PREFIXES = ("Login", "Termos", "Dados do usuário")
@@ -76,9 +76,11 @@ def usage_counts(events: DataFrame, as_of: str) -> DataFrame:
     return agg.withColumn("qtd", qtd)
 
 
-def _sql_window(as_of: str) -> tuple[str, int]:
-    minutes, divisor = window_for(as_of)
-    return f"TIMESTAMP '{as_of}' - INTERVAL {minutes} MINUTE", divisor
+def _sql_window(as_of: str) -> tuple[str, str]:
+    """(SQL start of the recent window, SQL 7-day divisor) for a literal or SQL report time."""
+    t = sql_time(as_of)
+    day = f"CAST({t} AS TIME) BETWEEN TIME '{DAY_START}' AND TIME '{DAY_END}'"
+    return f"{t} - INTERVAL (CASE WHEN {day} THEN 30 ELSE 60 END) MINUTE", f"(CASE WHEN {day} THEN 126 ELSE 63 END)"
 
 
 _PAGE_SQL = "TRY_CAST(json_extract_string(CASE WHEN json_valid(parametros_adicionais) THEN parametros_adicionais END, '$.params[0].page') AS INTEGER)"
@@ -88,7 +90,7 @@ def usage_counts_sql(as_of: str) -> str:
     start, divisor = _sql_window(as_of)
     return f"""
 WITH e AS (SELECT tipo_evento, resultado, {_PAGE_SQL} AS pagina, created_at FROM usage_events
-           WHERE created_at BETWEEN TIMESTAMP '{as_of}' - INTERVAL 7 DAY AND TIMESTAMP '{as_of}')
+           WHERE created_at BETWEEN {sql_time(as_of)} - INTERVAL 7 DAY AND {sql_time(as_of)})
 SELECT 'recent' AS period, tipo_evento, resultado, pagina, count(*) AS events, CAST(count(*) AS DOUBLE) AS qtd
 FROM e WHERE created_at >= {start} GROUP BY ALL
 UNION ALL
@@ -142,8 +144,8 @@ def active_users(events: DataFrame, as_of: str) -> DataFrame:
 def active_users_sql(as_of: str) -> str:
     start, _ = _sql_window(as_of)
     return f"""
-SELECT {start} AS window_start, TIMESTAMP '{as_of}' AS window_end, count(DISTINCT autor_cpf) AS users
-FROM usage_events WHERE created_at BETWEEN {start} AND TIMESTAMP '{as_of}'
+SELECT {start} AS window_start, {sql_time(as_of)} AS window_end, count(DISTINCT autor_cpf) AS users
+FROM usage_events WHERE created_at BETWEEN {start} AND {sql_time(as_of)}
 """
 
 
@@ -188,7 +190,7 @@ WHERE (starts_with(tipo_evento, 'Login') OR starts_with(tipo_evento, 'Termos') O
   AND contains(tipo_evento, 'desenvolvimento')
 UNION ALL"""
     return f"""
-WITH w AS (SELECT * FROM usage_events WHERE created_at BETWEEN {start} AND TIMESTAMP '{as_of}')
+WITH w AS (SELECT * FROM usage_events WHERE created_at BETWEEN {start} AND {sql_time(as_of)})
 {dev}
 SELECT DISTINCT 'http_500' AS alert_kind, tipo_evento FROM w WHERE resultado = '500' AND NOT starts_with(tipo_evento, '(')
 UNION ALL
