@@ -27,16 +27,21 @@ from mirante.sources.tables import table_path
 _EPOCH = "1970-01-01 00:00:00"
 
 
+def parquet_stream(spark: SparkSession, path: str, max_files: int = 100, schema=None) -> DataFrame:
+    """Stream of the Parquet files under ``path`` (a folder, or a single file); each file is read once.
+
+    The schema is taken from the files already present unless given.
+    """
+    schema = schema or spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if path.endswith(".parquet") and not os.path.isdir(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    return reader.parquet(path)
+
+
 def file_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 100) -> DataFrame:
-    """Stream of one raw table's Parquet files; the schema is taken from the files already present."""
-    path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", os.path.basename(path))
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(os.path.dirname(path) or ".")
-    )
+    """Stream of one raw table's Parquet files."""
+    return parquet_stream(spark, table_path(tables_dir, name), max_files)
 
 
 def wall_clock_instant(ntz_col):
@@ -143,15 +148,21 @@ def request_outcome_stream(spark: SparkSession, tables_dir: str, output: str, ch
 # ---------------------------------------------------------------- landing
 
 
-def land_incrementally(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
-                       table: str = "visit_records") -> DataFrame:
-    """Land each input row once into ``data_particao`` folders through the exactly-once file sink."""
-    rows = file_stream(spark, tables_dir, table).withColumn("data_particao", F.to_date("created_at"))
+def land_stream(rows: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Land a stream of records into ``data_particao`` folders through the exactly-once file sink."""
+    spark = rows.sparkSession
+    rows = rows.withColumn("data_particao", F.to_date("created_at"))
     _run(rows.writeStream.format("parquet").option("path", output).partitionBy("data_particao").outputMode("append"),
          checkpoint)
     return spark.read.parquet(output)
 
 
+def land_incrementally(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
+                       table: str = "visit_records") -> DataFrame:
+    """Land each input row once into ``data_particao`` folders through the exactly-once file sink."""
+    return land_stream(file_stream(spark, tables_dir, table), output, checkpoint)
+
+
 # ---------------------------------------------------------------- jobs
 
 

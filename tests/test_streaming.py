@@ -26,3 +26,19 @@ def test_incremental_land(spark, tables_dir, tmp_path):
     sql = "SELECT *, CAST(created_at AS DATE) AS data_particao FROM visit_records"
     assert_same(out, tables_dir, sql)
     assert_same(jobs.hospital_db_incremental_land_job(spark, tables_dir, root), tables_dir, sql)
+
+
+def test_landing_takes_only_new_files(spark, tables_dir, tmp_path):
+    records = spark.read.parquet(f"{tables_dir}/visit_records.parquet")
+    inbox = str(tmp_path / "inbox")
+    first, second = records.randomSplit([0.6, 0.4], seed=7)
+    first.repartition(3).write.parquet(inbox)
+    out, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
+    landed = jobs.land_stream(jobs.parquet_stream(spark, inbox, max_files=1), out, ckpt)
+    n_first = first.count()
+    assert landed.count() == n_first
+    second.repartition(2).write.mode("append").parquet(inbox)
+    landed = jobs.land_stream(jobs.parquet_stream(spark, inbox, max_files=1, schema=records.schema), out, ckpt)
+    assert landed.count() == n_first + second.count()
+    assert landed.drop("data_particao").exceptAll(records).count() == 0
+    assert records.exceptAll(landed.drop("data_particao")).count() == 0
