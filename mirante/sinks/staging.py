@@ -70,3 +70,28 @@ def append_audit_log(rows: DataFrame, path: str, time_col: str = "event_time") -
     """Append outcome rows to an audit log partitioned by the event's date."""
     dated = rows.withColumn("event_date", F.to_date(F.col(time_col)))
     return write_date_partitioned(dated, path, mode="append", partition_cols=["event_date"])
+
+
+class MissingFileDateError(ValueError):
+    """A file name holds no date and no override was given."""
+
+
+def partition_by_file_date(df: DataFrame, path_col: str = "_source_file", level: str = "day",
+                           override: str | None = None, check: bool = True) -> DataFrame:
+    """Add partition columns from the first date (``YYYYMMDD`` or ``YYYY-MM-DD``) in each row's file name.
+
+    ``level`` is ``day`` (year / month / day folders) or ``month`` (year /
+    month). A given ``override`` date wins. A file without a date is an error.
+    """
+    name = F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)
+    compact = F.regexp_extract(name, r"(\d{4})(\d{2})(\d{2})", 0)
+    dashed = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1)
+    found = F.coalesce(F.try_to_date(F.nullif(compact, F.lit("")), "yyyyMMdd"), F.try_to_date(F.nullif(dashed, F.lit(""))))
+    d = F.lit(override).cast("date") if override else found
+    dated = df.withColumn("__d", d)
+    if check and override is None and dated.where(F.col("__d").isNull()).limit(1).count():
+        raise MissingFileDateError("a file name holds no date")
+    cols = {"ano_particao": F.date_format("__d", "yyyy"), "mes_particao": F.date_format("__d", "MM")}
+    if level == "day":
+        cols["data_particao"] = F.date_format("__d", "yyyy-MM-dd")
+    return dated.withColumns(cols).drop("__d")

@@ -84,3 +84,18 @@ def test_dbf_reader(spark):
     files = _files(spark, [("gs://d/a.dbf", header + body)])
     rows = sorted((r.COD, r.NOME) for r in dbf_table(read_dbf(files)).collect())
     assert rows == [("0001", "João"), ("0003", None)]
+
+
+def test_partition_by_file_date(spark):
+    import pytest
+
+    from mirante.sinks.staging import MissingFileDateError, partition_by_file_date
+
+    df = spark.createDataFrame([("gs://b/posicao_estoque_20240517.csv",), ("gs://b/carga_2024-02-29.csv",)], "_source_file string")
+    got = sorted(tuple(r)[1:] for r in partition_by_file_date(df).collect())
+    assert got == [("2024", "02", "2024-02-29"), ("2024", "05", "2024-05-17")]
+    month = partition_by_file_date(df, level="month", override="2023-01-15").collect()
+    assert {tuple(r)[1:] for r in month} == {("2023", "01")}
+    bad = spark.createDataFrame([("gs://b/none.csv",)], "_source_file string")
+    with pytest.raises(MissingFileDateError):
+        partition_by_file_date(bad)
