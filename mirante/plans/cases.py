@@ -101,6 +101,22 @@ def search_record_links(pages: DataFrame) -> DataFrame:
     )
 
 
+SEARCH_RECORD_LINKS_SQL = r"""
+WITH p AS (
+  SELECT page_id, url, html,
+    regexp_extract(html, 'href\s*=\s*["'']?([^"''\s>]*?/processo/(\d+))["''\s>]', 1) AS href,
+    regexp_extract(html, 'href\s*=\s*["'']?[^"''\s>]*?/processo/(\d+)["''\s>]', 1) AS rec,
+    regexp_extract(url, '^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)', 1) AS base,
+    contains(lower(regexp_replace(html, '<[^>]*>', ' ', 'g')), 'acesso restrito') AS restricted
+  FROM web_pages WHERE kind = 'search')
+SELECT page_id, CASE WHEN rec <> '' THEN TRY_CAST(rec AS BIGINT) END AS record_id,
+  CASE WHEN rec <> '' THEN base || regexp_extract(href, '(/processo/\d+)$', 1) END AS record_url, restricted,
+  CASE WHEN rec <> '' THEN CASE WHEN restricted THEN base || regexp_extract(href, '(/processo/\d+)$', 1)
+       ELSE base || regexp_extract(href, '(/processo/\d+)$', 1) || '/pecas' END END AS document_url
+FROM p
+"""
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import instant, local_date
+from mirante.functions.dates import instant, local_date, sql_time
 from mirante.operators.ranking import global_rank
 from mirante.sources.tables import read_table
 
@@ -68,6 +68,18 @@ FROM ({days_sql}) d
 """
 
 
+def rate_for_day_sql(day: str) -> str:
+    """SQL for the rate of one day: official of day - 1, else the newest secondary up to day - 1."""
+    return f"""coalesce(
+  (SELECT rate FROM exchange_rates WHERE source = 'official' AND rate_date = {day} - 1),
+  (SELECT rate FROM exchange_rates WHERE source = 'secondary' AND rate_date <= {day} - 1
+     ORDER BY rate_date DESC, published_at DESC LIMIT 1))"""
+
+
+def local_day_sql(instant_sql: str) -> str:
+    return f"CAST(timezone('America/Sao_Paulo', {instant_sql}) AS DATE)"
+
+
 def job_costs_brl(jobs: DataFrame, rates: DataFrame, default_rate: float | None = None, check: bool = True) -> DataFrame:
     dated = jobs.select("job_id", local_date(F.col("creation_time")).alias("day"),
                         F.col("billing_estimated_charge_in_usd").alias("charge_usd"))
@@ -123,7 +135,7 @@ def transform_run_cost(spark: SparkSession, jobs: DataFrame, rates: DataFrame, s
 def transform_run_cost_sql(start: str, end: str, rate: float) -> str:
     return f"""
 WITH t AS (SELECT * FROM query_jobs WHERE starts_with(query, '{TRANSFORM_TAG}')
-           AND creation_time BETWEEN TIMESTAMPTZ '{start}' AND TIMESTAMPTZ '{end}'),
+           AND creation_time BETWEEN {sql_time(start, tz=True)} AND {sql_time(end, tz=True)}),
 c AS (SELECT CASE WHEN total_bytes_billed IS NULL THEN 0.0 WHEN statement_type = 'SCRIPT' THEN 0.0
                   WHEN statement_type = 'CREATE_MODEL' THEN {MODEL_MULTIPLIER * PRICE_PER_TIB_USD} * (total_bytes_billed / {float(1024**4)})
                   ELSE {PRICE_PER_TIB_USD} * (total_bytes_billed / {float(1024**4)}) END AS usd FROM t)
@@ -165,7 +177,7 @@ def expensive_jobs(spark: SparkSession, jobs: DataFrame, rates: DataFrame, as_of
 
 def expensive_jobs_sql(as_of: str, rate: float, threshold: float = 0.5, hours: int = 24) -> str:
     return f"""
-WITH r AS (SELECT * FROM query_jobs WHERE creation_time >= TIMESTAMPTZ '{as_of}' - INTERVAL {hours} HOUR
+WITH r AS (SELECT * FROM query_jobs WHERE creation_time >= {sql_time(as_of, tz=True)} - INTERVAL {hours} HOUR
            AND billing_estimated_charge_in_usd > {threshold} AND NOT starts_with("user".email, '{SERVICE_PREFIX}')),
 t AS (SELECT *, CASE WHEN length(trim(destination.dataset_id)) > 0 THEN destination.dataset_id || '.' || destination.table_id
                      ELSE destination.table_id END AS tgt FROM r)

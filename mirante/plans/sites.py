@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import ntz
+from mirante.functions.dates import ntz, sql_date
 from mirante.sources.tables import read_table
 
 
@@ -79,14 +79,16 @@ def lab_request_grid(spark: SparkSession, sites: DataFrame, start_date: str, end
 
 def lab_request_grid_sql(start_date: str, end_date: str, hours: float = 1.5) -> str:
     minutes = int(round(hours * 60))
+    first = f"CAST({sql_date(start_date)} AS TIMESTAMP)"
+    last = f"(CAST({sql_date(end_date)} AS TIMESTAMP) + INTERVAL 86399 SECOND)"
     return f"""
 WITH w AS (SELECT ws AS window_start, ws + INTERVAL ({minutes * 60 - 1}) SECOND AS window_end
-           FROM range(TIMESTAMP '{start_date} 00:00:00', TIMESTAMP '{end_date} 23:59:59' + INTERVAL 1 SECOND,
+           FROM range({first}, {last} + INTERVAL 1 SECOND,
                       INTERVAL {minutes} MINUTE) t(ws)),
 a AS (SELECT area_programatica, min(lab_provider) AS provider FROM sites WHERE lab_provider IS NOT NULL
       GROUP BY area_programatica)
 SELECT window_start, window_end, area_programatica, provider FROM w, a
-WHERE window_end <= TIMESTAMP '{end_date} 23:59:59'
+WHERE window_end <= {last}
 """
 
 
