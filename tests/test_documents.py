@@ -17,6 +17,11 @@ def test_paragraphs_malformed():
     assert markup.html_paragraphs(html) == [("A bc", "x", False), ("Mid dle", None, True), ("[tabela]", None, False), ("", None, False)]
 
 
+def test_table_closes_open_paragraph():
+    html = "<p>Before\n<table><tr><td>x</td></tr></table>\n<p>After</p>"
+    assert markup.html_paragraphs(html) == [("Before", None, False), ("[tabela]", None, False), ("After", None, False)]
+
+
 def test_sections_worked_example(spark):
     c = 'style="text-align: center"'
     html = (f"<p>Title</p><p>RESOLVE:</p><p>&nbsp;</p><p>A</p><p>...</p><p>B</p>"
