@@ -99,3 +99,27 @@ def test_partition_by_file_date(spark):
     bad = spark.createDataFrame([("gs://b/none.csv",)], "_source_file string")
     with pytest.raises(MissingFileDateError):
         partition_by_file_date(bad)
+
+
+def test_federal_articles(spark):
+    import io as _io
+    import zipfile as _zip
+
+    # Made-up gazette articles for the test.
+    art = ('<xml><article id="a1" pubDate="01/02/2024" artCategory="Min"><body><Identifica><![CDATA[ TITULO ]]>'
+           '</Identifica><Texto><![CDATA[<p class="identifica">T</p><p>Corpo <b>x</b></p><p class="assina">Ana</p>'
+           '<p class="assina">Bia</p><p class="cargo">Chefe</p>]]></Texto></body></article></xml>')
+    buf = _io.BytesIO()
+    with _zip.ZipFile(buf, "w") as z:
+        z.writestr("m/0.xml", art.replace('id="a1"', 'id="a2"'))
+        z.writestr("m/readme.txt", "x")
+    files = _files(spark, [("gs://g/d/a.xml", art.encode()), ("gs://g/d/e.zip", buf.getvalue()),
+                           ("gs://g/d/bad.xml", b"<xml><article"), ("gs://g/d/bad.zip", b"PK\x03\x04no")])
+    arts, failed = feeds.federal_articles(files)
+    got = {r.source_path: r for r in arts.collect()}
+    assert set(got) == {"gs://g/d/a.xml", "gs://g/d/e.zip/m/0.xml"}
+    a = got["gs://g/d/a.xml"]
+    assert (a.id, a.pubDate, a.idOficio, a.titulo) == ("a1", "01/02/2024", None, "TITULO")
+    assert a.texto == "T\nCorpo x\nAna\nBia\nChefe"
+    assert (a.assinaturas, a.cargos) == ("Ana; Bia", "Chefe")
+    assert sorted(r.source_path for r in failed.collect()) == ["gs://g/d/bad.xml", "gs://g/d/bad.zip"]
