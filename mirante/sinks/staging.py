@@ -47,14 +47,14 @@ def with_date_partitions(df: DataFrame, date_col) -> DataFrame:
     )
 
 
-def write_date_partitioned(df: DataFrame, path: str, mode: str = "append", partition_cols=PARTITION_COLUMNS) -> bool:
+def write_date_partitioned(df: DataFrame, path: str, mode: str = "append", partition_cols=PARTITION_COLUMNS) -> None:
     """Write with one folder per partition value; the partition columns live only in folder names.
 
     Rows are clustered by partition first so each task writes few files, and
-    ``replace`` overwrites only the partitions present in ``df``.
+    ``replace`` overwrites only the partitions present in ``df``. An empty
+    frame therefore adds or replaces no partition, without a separate
+    emptiness check (which would compute ``df`` twice).
     """
-    if df.isEmpty():
-        return False
     clustered = df.repartition(*[F.col(c) for c in partition_cols])
     (
         clustered.write.mode(_MODES.get(mode, mode))
@@ -63,13 +63,12 @@ def write_date_partitioned(df: DataFrame, path: str, mode: str = "append", parti
         .partitionBy(*partition_cols)
         .parquet(path)
     )
-    return True
 
 
-def append_audit_log(rows: DataFrame, path: str, time_col: str = "event_time") -> bool:
+def append_audit_log(rows: DataFrame, path: str, time_col: str = "event_time") -> None:
     """Append outcome rows to an audit log partitioned by the event's date."""
     dated = rows.withColumn("event_date", F.to_date(F.col(time_col)))
-    return write_date_partitioned(dated, path, mode="append", partition_cols=["event_date"])
+    write_date_partitioned(dated, path, mode="append", partition_cols=["event_date"])
 
 
 class MissingFileDateError(ValueError):
