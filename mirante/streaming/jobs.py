@@ -101,11 +101,17 @@ def _window_bounds(df: DataFrame) -> DataFrame:
 USAGE_KEYS = ["window_start", "tipo_evento", "resultado", "pagina"]
 
 
+def usage_windows_stream(events: DataFrame, output: str, checkpoint: str, width: str = "30 minutes",
+                         lateness: str = "400 days") -> DataFrame:
+    """Run the windowed usage counts over a stream of events until the input is drained; return the result table."""
+    counts = _window_bounds(usage_window_counts(events, width, lateness))
+    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(output)), checkpoint)
+    return current_groups(events.sparkSession, output, USAGE_KEYS)
+
+
 def usage_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str, width: str = "30 minutes",
                  lateness: str = "400 days") -> DataFrame:
-    counts = _window_bounds(usage_window_counts(file_stream(spark, tables_dir, "usage_events"), width, lateness))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(output)), checkpoint)
-    return current_groups(spark, output, USAGE_KEYS)
+    return usage_windows_stream(file_stream(spark, tables_dir, "usage_events"), output, checkpoint, width, lateness)
 
 
 USAGE_STREAM_SQL = """
@@ -139,10 +145,15 @@ def with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def request_outcome_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str) -> DataFrame:
-    counts = request_outcome_counts(file_stream(spark, tables_dir, "request_log"))
+def outcome_rates_stream(log: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Run the per-area, per-day outcome counts over a stream of request logs; return rates from the result table."""
+    counts = request_outcome_counts(log)
     _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(output)), checkpoint)
-    return with_rates(current_groups(spark, output, ["ap", "target_date"]))
+    return with_rates(current_groups(log.sparkSession, output, ["ap", "target_date"]))
+
+
+def request_outcome_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str) -> DataFrame:
+    return outcome_rates_stream(file_stream(spark, tables_dir, "request_log"), output, checkpoint)
 
 
 # ---------------------------------------------------------------- landing

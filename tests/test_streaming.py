@@ -42,3 +42,26 @@ def test_landing_takes_only_new_files(spark, tables_dir, tmp_path):
     assert landed.count() == n_first + second.count()
     assert landed.drop("data_particao").exceptAll(records).count() == 0
     assert records.exceptAll(landed.drop("data_particao")).count() == 0
+
+
+def _inbox(spark, tables_dir, table, tmp_path, parts=4):
+    rows = spark.read.parquet(f"{tables_dir}/{table}.parquet")
+    path = str(tmp_path / f"{table}_inbox")
+    rows.repartition(parts).write.parquet(path)
+    return path, rows.schema
+
+
+def test_usage_windows_over_many_batches(spark, tables_dir, tmp_path):
+    path, schema = _inbox(spark, tables_dir, "usage_events", tmp_path)
+    stream = jobs.parquet_stream(spark, path, max_files=1, schema=schema)
+    out = jobs.usage_windows_stream(stream, str(tmp_path / "uw"), str(tmp_path / "uw_ckpt"))
+    assert_same(out, tables_dir, jobs.USAGE_STREAM_SQL)
+    batches = spark.read.parquet(str(tmp_path / "uw")).select("batch_id").distinct().count()
+    assert batches >= 2
+
+
+def test_outcome_rates_over_many_batches(spark, tables_dir, tmp_path):
+    path, schema = _inbox(spark, tables_dir, "request_log", tmp_path)
+    stream = jobs.parquet_stream(spark, path, max_files=1, schema=schema)
+    out = jobs.outcome_rates_stream(stream, str(tmp_path / "ro"), str(tmp_path / "ro_ckpt"))
+    assert_same(out, tables_dir, REQUEST_OUTCOME_STREAM_SQL)
