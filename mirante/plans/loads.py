@@ -402,3 +402,35 @@ def reconcile_site_counts_job(spark: SparkSession, tables_dir: str, tolerance: f
     if fail_on_mismatch:
         enforce_reconciliation(report)
     return report
+
+
+# ---------------------------------------------------------------- gaps
+
+
+def load_gaps(log: DataFrame) -> DataFrame:
+    """Days with no successful load between a (source, site)'s first and last successful day.
+
+    The calendar of each (source, site) is generated from its own bounds and
+    the successful days are removed with an anti join on all three keys, so
+    no group is gathered in one place and no pairs are formed.
+    """
+    ok = log.where(F.col("success") & F.col("reference_date").isNotNull()).select(
+        "source", F.coalesce("cnes", F.lit("")).alias("site"), "reference_date").distinct()
+    bounds = ok.groupBy("source", "site").agg(F.min("reference_date").alias("first"), F.max("reference_date").alias("last"))
+    calendar = bounds.select("source", "site", F.explode(F.sequence("first", "last")).alias("reference_date"))
+    missing = calendar.join(ok, ["source", "site", "reference_date"], "left_anti")
+    return missing.select("source", F.nullif("site", F.lit("")).alias("cnes"), F.col("reference_date").alias("missing_date"))
+
+
+LOAD_GAPS_SQL = """
+WITH ok AS (SELECT DISTINCT source, coalesce(cnes, '') AS site, reference_date FROM load_log
+            WHERE success AND reference_date IS NOT NULL),
+b AS (SELECT source, site, min(reference_date) AS f, max(reference_date) AS l FROM ok GROUP BY source, site),
+c AS (SELECT source, site, CAST(d AS DATE) AS reference_date FROM b, generate_series(f, l, INTERVAL 1 DAY) t(d))
+SELECT source, nullif(site, '') AS cnes, reference_date AS missing_date FROM c
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.source = c.source AND ok.site = c.site AND ok.reference_date = c.reference_date)
+"""
+
+
+def load_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_gaps(load_log(spark, tables_dir))

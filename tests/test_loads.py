@@ -85,3 +85,15 @@ def test_reconcile_examples(spark):
 
     with _pytest.raises(loads.ReconciliationError):
         loads.enforce_reconciliation(loads.reconcile_counts(log, recs))
+
+
+def test_load_gaps(spark, tables_dir):
+    assert_same(loads.load_gaps_job(spark, tables_dir), tables_dir, loads.LOAD_GAPS_SQL)
+
+
+def test_load_gaps_example(spark):
+    rows = [("s", "a", dt.date(2024, 1, d), ok) for d, ok in [(1, True), (2, False), (4, True), (4, None)]]
+    rows += [("s", None, dt.date(2024, 1, 1), True), ("s", None, dt.date(2024, 1, 3), True)]
+    log = spark.createDataFrame(rows, "source string, cnes string, reference_date date, success boolean")
+    got = sorted(((r.cnes or ""), r.missing_date.day) for r in loads.load_gaps(log).collect())
+    assert got == [("", 2), ("a", 2), ("a", 3)]
