@@ -221,7 +221,8 @@ def best_code_label(ep: DataFrame) -> DataFrame:
         candidate.isNotNull(),
         F.struct(
             accent_score(candidate).alias("score"),
-            (-F.unix_micros(F.col("entrada_datahora").cast("timestamp"))).alias("t"),
+            (-F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                F.col("entrada_datahora"))).alias("t"),
             (-F.col("episodio_id")).alias("e"),
         ),
     )
