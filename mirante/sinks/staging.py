@@ -50,12 +50,14 @@ def with_date_partitions(df: DataFrame, date_col) -> DataFrame:
 def write_date_partitioned(df: DataFrame, path: str, mode: str = "append", partition_cols=PARTITION_COLUMNS) -> None:
     """Write with one folder per partition value; the partition columns live only in folder names.
 
-    Rows are clustered by partition first so each task writes few files, and
-    ``replace`` overwrites only the partitions present in ``df``. An empty
-    frame therefore adds or replaces no partition, without a separate
+    Rows are clustered by partition value with a rebalance, so each task
+    writes few files, while adaptive execution splits a partition value that
+    holds a large share of the rows (a busy day) over several tasks and merges
+    small ones. ``replace`` overwrites only the partitions present in ``df``;
+    an empty frame therefore adds or replaces no partition, without a separate
     emptiness check (which would compute ``df`` twice).
     """
-    clustered = df.repartition(*[F.col(c) for c in partition_cols])
+    clustered = df.hint("rebalance", *partition_cols)
     (
         clustered.write.mode(_MODES.get(mode, mode))
         .option("partitionOverwriteMode", "dynamic")
