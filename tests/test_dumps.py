@@ -58,7 +58,13 @@ def test_dump_rows_and_envelopes(spark, tables_dir, tmp_path):
     rows = feeds.insert_dump_rows_job(spark, tables_dir, report_path=str(tmp_path / "rej"))
     assert rows.count() > 0
     env = feeds.hospital_backup_load_job(spark, tables_dir, as_of="2024-07-01 00:00:00", path=str(tmp_path / "env"))
-    sample = env.first()
+    dumps = env.where("cnes IS NOT NULL")
+    sample = dumps.first()
     assert len(sample.cnes) == 7 and isinstance(json.loads(sample.data), dict)
-    per_site = {r.cnes for r in env.select("cnes").distinct().collect()}
+    per_site = {r.cnes for r in dumps.select("cnes").distinct().collect()}
     assert per_site == {r.site for r in feeds.newest_dumps(feeds.landing_files(spark, tables_dir)).collect()}
+    records = env.where("cnes IS NULL")
+    files = feeds.landing_files(spark, tables_dir)
+    decoded = feeds.fixed_width_records(files).where("field_index >= 0").select("path", "record_index").distinct()
+    assert records.count() == decoded.count()
+    assert all(isinstance(json.loads(r.data), dict) and r.base_type for r in records.limit(5).collect())
