@@ -37,22 +37,24 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app_na
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage-cutting tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only
-    when the session has none (local runs and tests) is a fresh folder made
-    under the system temporary directory and registered on the session.
+    This is the folder named by ``spark.checkpoint.dir``, or one set on the
+    Spark context. A local session without either gets a fresh folder under
+    the system temporary directory; on a cluster, whose executors could not
+    read such a folder, a missing setting is an error.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="mirante-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not context.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="mirante-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -71,3 +73,14 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` once as a table in the shared checkpoint folder and read it back.
+
+    Later steps then read the written rows instead of computing them again,
+    also after an executor is lost.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
