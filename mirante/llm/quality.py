@@ -1,6 +1,6 @@
 """Quality rules for documents, run as a cascade that stops at the first rejection.
 
-Each rule is a boolean column over the text. On a sample of the documents,
+Each rule tests one or two measures of the text. On a sample of the documents,
 every rule's running time and share of rejected documents are measured, and
 the rules then run in the order of rejections per second, so that most bad
 documents never reach the costly rules. The order changes the work only: a
@@ -24,9 +24,12 @@ from mirante.llm.spans import let
 from mirante.session import stored
 from mirante.sources.tables import read_table
 
-SPACES = "\x20\x09\x0a\x0b\x0c\x0d"
 WORD = r"[^\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SPACES = r"[\x20\x09-\x0D]+"
+NO_SYMBOLS = "[^#*$%&|<>]+"
+
+#: The bits of a window's position in a text: up to 2^28 words.
+POSITION = (1 << 28) - 1
 
 MIN_WORDS = 50
 MAX_REPEATED_WORDS = 0.5
@@ -37,8 +40,11 @@ SAMPLE_ROWS = 2_000
 
 
 class Rule(NamedTuple):
+    """``rejects`` gets the columns of ``measures``, in their order."""
+
     name: str
-    rejects: Callable[[Column], Column]
+    measures: tuple[str, ...]
+    rejects: Callable[..., Column]
 
 
 class Estimate(NamedTuple):
@@ -56,17 +62,22 @@ def n_words(text: Column) -> Column:
 
 
 def word_chars(text: Column) -> Column:
-    return F.length(F.translate(text, SPACES, "")).cast("bigint")
+    return F.length(F.regexp_replace(text, SPACES, "")).cast("bigint")
 
 
 def n_symbols(text: Column) -> Column:
-    return (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint")
+    return F.length(F.regexp_replace(text, NO_SYMBOLS, "")).cast("bigint")
 
 
 def _worded_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
 
 
+def n_lines(text: Column) -> Column:
+    """Lines with a word."""
+    return F.size(_worded_lines(text)).cast("bigint")
+
+
 def n_duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     return let(_worded_lines(text), lambda lines: (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"))
@@ -75,47 +86,58 @@ def n_duplicate_lines(text: Column) -> Column:
 def n_repeated_words(text: Column) -> Column:
     """Words that lie in a three-word window found more than once in the text.
 
-    Windows are compared by 64-bit hashes. Sorting puts equal ones side by
-    side; texts whose windows all differ skip the sort.
+    Windows are compared by 64-bit hashes. Sorting numbers made of a hash's
+    upper bits and the window's position puts equal windows side by side; the
+    few windows that have such a neighbour are then compared in full.
     """
     def windows(word: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.size(word) - 3), lambda i: F.xxhash64(F.get(word, i), F.get(word, i + 1), F.get(word, i + 2))
-        )
+        hashes = F.transform(word, lambda w, i: F.xxhash64(w, F.get(word, i + 1), F.get(word, i + 2)))
+        return F.slice(hashes, 1, F.size(word) - 2)
 
     def covered(window: Column) -> Column:
-        in_order = F.array_sort(F.transform(window, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
-        repeated = let(
-            in_order,
-            lambda order: F.filter(
-                order, lambda w, j: w["h"].eqNullSafe(F.get(order, j - 1)["h"]) | w["h"].eqNullSafe(F.get(order, j + 1)["h"])
+        keys = F.sort_array(F.transform(window, lambda h, i: h.bitwiseAND(~POSITION).bitwiseOR(i.cast("bigint"))))
+        alike = let(
+            keys,
+            lambda key: F.transform(
+                F.filter(F.transform(key, lambda k, j: F.when(k.bitwiseXOR(F.get(key, j + 1)).between(0, POSITION), j)), F.isnotnull),
+                lambda j: F.array(F.get(key, j), F.get(key, j + 1)),
             ),
         )
+        places = F.transform(F.array_distinct(F.flatten(alike)), lambda k: k.bitwiseAND(POSITION).cast("int"))
+        hashes = F.sort_array(F.transform(places, lambda at: F.struct(F.get(window, at).alias("h"), at.alias("at"))))
+        same = lambda found, i, j: F.get(found, i)["h"] == F.get(found, j)["h"]
+        repeated = let(hashes, lambda found: F.filter(found, lambda w, j: same(found, j, j - 1) | same(found, j, j + 1)))
         return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))))
 
-    count = let(
-        words(text),
-        lambda word: F.when(F.size(word) < 4, 0).otherwise(
-            let(windows(word), lambda window: F.when(F.size(F.array_distinct(window)) == F.size(window), 0).otherwise(covered(window)))
-        ),
-    )
+    count = let(words(text), lambda word: F.when(F.size(word) < 4, 0).otherwise(let(windows(word), covered)))
     return count.cast("bigint")
 
 
-def _upper_share(text: Column) -> Column:
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
-    return F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) / F.greatest(letters, F.lit(1))
+def n_upper_case(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("bigint")
+
+
+MEASURES = {
+    "n_words": n_words,
+    "word_chars": word_chars,
+    "n_symbols": n_symbols,
+    "n_lines": n_lines,
+    "n_dup_lines": n_duplicate_lines,
+    "n_repeat_words": n_repeated_words,
+    "n_upper_case": n_upper_case,
+}
+RULES = (
+    Rule("short", ("n_words",), lambda n: n < MIN_WORDS),
+    Rule("repetitive", ("n_repeat_words", "n_words"), lambda repeated, n: repeated > MAX_REPEATED_WORDS * n),
+    Rule("symbols", ("n_symbols", "n_words"), lambda symbols, n: symbols > MAX_SYMBOLS_PER_WORD * n),
+    Rule("duplicate_lines", ("n_dup_lines", "n_lines"), lambda copies, n: copies > MAX_DUPLICATE_LINES * n),
+    Rule("upper_case", ("n_upper_case", "word_chars"), lambda upper, chars: upper > MAX_UPPER_CASE * chars),
+)
 
 
-SHORT = Rule("short", lambda text: n_words(text) < MIN_WORDS)
-REPETITIVE = Rule("repetitive", lambda text: n_repeated_words(text) > MAX_REPEATED_WORDS * n_words(text))
-SYMBOLIC = Rule("symbols", lambda text: n_symbols(text) > MAX_SYMBOLS_PER_WORD * n_words(text))
-DUPLICATE_LINES = Rule(
-    "duplicate_lines",
-    lambda text: let(_worded_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)) > MAX_DUPLICATE_LINES * F.size(lines)),
-)
-UPPER_CASE = Rule("upper_case", lambda text: _upper_share(text) > MAX_UPPER_CASE)
-RULES = (SHORT, REPETITIVE, SYMBOLIC, DUPLICATE_LINES, UPPER_CASE)
+def applied(rule: Rule, text: Column, known: tuple[str, ...] = ()) -> Column:
+    """Whether ``rule`` rejects ``text``; measures in ``known`` are columns already."""
+    return rule.rejects(*(F.col(m) if m in known else MEASURES[m](text) for m in rule.measures))
 
 
 def estimate(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Estimate]:
@@ -130,7 +152,7 @@ def estimate(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULE
 
     run(F.length("text") < 0)
     fixed = run(F.length("text") < 0)[0]
-    timed = [(rule, *run(rule.rejects(F.col("text")))) for rule in rules]
+    timed = [(rule, *run(applied(rule, F.col("text")))) for rule in rules]
     return [Estimate(rule, max(seconds - fixed, 1e-3), rejected) for rule, seconds, rejected in timed]
 
 
@@ -139,12 +161,12 @@ def ordered(estimates: list[Estimate]) -> list[Rule]:
     return [e.rule for e in sorted(estimates, key=lambda e: (-e.rejected / e.seconds, e.seconds))]
 
 
-def rejected_by(text: Column, rules: list[Rule]) -> Column:
+def rejected_by(text: Column, rules: list[Rule], known: tuple[str, ...] = ()) -> Column:
     """The first of ``rules`` to reject the text, or null; later rules are not evaluated."""
     text = F.coalesce(text, F.lit(""))
     verdict = F.lit(None).cast("string")
     for rule in reversed(rules):
-        verdict = F.when(rule.rejects(text), rule.name).otherwise(verdict)
+        verdict = F.when(applied(rule, text, known), rule.name).otherwise(verdict)
     return verdict
 
 
@@ -152,17 +174,9 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document's text and whether the quality rules keep it."""
     docs = read_table(spark, tables_dir, "documents")
     rules = ordered(estimate(docs))
+    shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     text = F.coalesce("text", F.lit(""))
-    measured = docs.select(
-        "doc_id",
-        n_words(text).alias("n_words"),
-        word_chars(text).alias("word_chars"),
-        n_symbols(text).alias("n_symbols"),
-        n_duplicate_lines(text).alias("n_dup_lines"),
-        n_repeated_words(text).alias("n_repeat_words"),
-        rejected_by(text, rules).isNull().alias("passed"),
-    )
+    measured = docs.select("doc_id", "text", *(MEASURES[m](text).alias(m) for m in shown))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 100 * MAX_REPEATED_WORDS * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~failed & F.col("passed")).alias("kept")
-    )
+    passed = rejected_by(F.col("text"), rules, shown).isNull()
+    return measured.select("doc_id", *shown, failed.alias("base_failed"), (~failed & passed).alias("kept"))

@@ -33,7 +33,7 @@ def test_measures_equal_plain_python(spark, tables_dir):
 
 
 def test_cheap_selective_rules_come_first():
-    rule = {n: quality.Rule(n, None) for n in "abc"}
+    rule = {n: quality.Rule(n, (), None) for n in "abc"}
     estimates = [quality.Estimate(rule["a"], 1.0, 0.2), quality.Estimate(rule["b"], 0.1, 0.1), quality.Estimate(rule["c"], 0.1, 0.0)]
     assert [r.name for r in quality.ordered(estimates)] == ["b", "a", "c"]
 
