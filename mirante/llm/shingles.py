@@ -25,14 +25,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = SPACE, codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and where each text's words start and the last one's end.
 
     Sums of byte codes times powers of an odd base give every word's hash from
     two running totals; the base's inverse takes out the word's position.
+    ``between`` says for each byte whether it parts words, ``codes`` what it adds.
     """
     data, bounds = text_buffer(texts)
-    inside = ~SPACE[data]
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -41,7 +42,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     powers = np.cumprod(np.full(len(data) + 1, BASE, np.uint64))
-    totals = np.concatenate(([np.uint64(0)], np.cumsum(BYTE_CODES[data] * powers[:-1], dtype=np.uint64)))
+    totals = np.concatenate(([np.uint64(0)], np.cumsum(codes[data] * powers[:-1], dtype=np.uint64)))
     inverses = np.cumprod(np.full(len(data) + 1, pow(BASE, -1, 1 << 64), np.uint64))
     return mixed((totals[ends] - totals[starts]) * inverses[starts]), np.searchsorted(starts, bounds)
 
