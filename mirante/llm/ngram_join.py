@@ -190,6 +190,17 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate class: the one with the smallest id. Rows with a null id stay."""
+    found = stored(near_duplicates(docs).where("doc_id is not null"), "near-duplicates")
+    extra = found.where("doc_id <> class_id").select(F.col("doc_id").alias("extra_id")).distinct()
+    kept = docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    repeated = found.groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document, and how many documents are alike."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -112,14 +112,27 @@ def randomness(token: Column, ratios: list[float]) -> Column:
     return total / (F.length(token) - 1)
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, min_token: int = MIN_TOKEN) -> DataFrame:
-    """One row per document: its id, pattern matches as ``base`` and random-looking tokens as ``random`` (both spans)."""
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+def secret_spans(text: Column, ratios: list[float], threshold: float = THRESHOLD, min_token: int = MIN_TOKEN) -> Column:
+    """A struct of pattern matches as ``base`` and random-looking tokens as ``random`` (both spans)."""
     token = rf"(?<![{TOKEN_CHARS}])[{TOKEN_CHARS}]{{{min_token},}}+"
-    return docs.select("doc_id", let(secret_patterns(F.col("text")), lambda base: F.struct(
-        base.alias("base"),
-        F.filter(find_spans(F.col("text"), token, "random"), lambda s: (randomness(s["match"], ratios) > threshold) & ~overlaps(s, base)).alias("random"),
-    )).alias("found")).select("doc_id", "found.*")
+    text = F.coalesce(text, F.lit(""))
+    return let(
+        secret_patterns(text),
+        lambda base: F.struct(
+            base.alias("base"),
+            F.filter(find_spans(text, token, "random"), lambda s: (randomness(s["match"], ratios) > threshold) & ~overlaps(s, base)).alias("random"),
+        ),
+    )
+
+
+def find_secrets(docs: DataFrame, ratios: list[float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: its id and the spans of its secrets, ``base`` and ``random``."""
+    return docs.select(F.col(doc_id).alias("doc_id"), secret_spans(F.col(text), ratios).alias("found")).select("doc_id", "found.*")
+
+
+def redact_all(text: Column, ratios: list[float]) -> Column:
+    """``text`` with every secret in it replaced; null stays null."""
+    return F.when(text.isNotNull(), let(secret_spans(text, ratios), lambda found: redact(text, found["base"], found["random"])))
 
 
 def redact(text: Column, base: Column, random: Column) -> Column:
