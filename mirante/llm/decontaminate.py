@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirante.llm.joins import broadcast_if_small
 from mirante.llm.spans import let
 from mirante.session import stored
 from mirante.sources.tables import read_table
@@ -34,8 +35,8 @@ BLOCK_BITS = 5
 #: Counters of 21 bits, three in a 63-bit number: numbers of up to a million words fit.
 LANES = 21
 LANE_MASK = 1 | 1 << LANES | 1 << 2 * LANES
-#: Pivot words up to this many are broadcast; more are joined by a shuffle.
-BROADCAST_PIVOTS = 500_000
+#: Documents with windows up to this many are broadcast to their texts; more are joined by a shuffle.
+BROADCAST_DOCUMENTS = 200_000
 
 
 def words(text: Column) -> Column:
@@ -100,18 +101,17 @@ def find_leaks(
     items = benchmark.select(F.col(item_id).alias("item_id"), words(F.col(item_text)).alias("words"))
     items = items.select("*", F.size("words").alias("n")).where("n > 0")
     items = stored(items.select("item_id", "n", "words", simhash(F.col("words")).alias("item_print"), shingles(F.col("words")).alias("item_shingles")), "benchmark")
-    places = stored(pivots(items), "pivots")
-    few = places.limit(BROADCAST_PIVOTS + 1).count() <= BROADCAST_PIVOTS
+    places = broadcast_if_small(stored(pivots(items), "pivots"))
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
     said = docs.select("key", F.posexplode(words(F.col("text"))).alias("at", "word"))
     windows = (
-        said.join(F.broadcast(places) if few else places, "word")
+        said.join(places, "word")
         .select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n")
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "n")).alias("windows"))
     )
-    cut = docs.join(stored(windows, "windows"), "key").select(
+    cut = docs.join(broadcast_if_small(stored(windows, "windows"), BROADCAST_DOCUMENTS), "key").select(
         "doc_id",
         F.explode(
             let(words(F.col("text")), lambda word: F.transform("windows", lambda w: F.struct(w["start"], w["n"], F.slice(word, w["start"] + 1, w["n"]).alias("words"))))
@@ -131,7 +131,7 @@ def find_leaks(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that quote a benchmark item."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
+    leaked = broadcast_if_small(stored(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked"))
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
 
 

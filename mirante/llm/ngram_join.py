@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from mirante.llm.batches import balanced
 from mirante.llm.components import connected_components
+from mirante.llm.joins import broadcast_if_small
 from mirante.llm.shingles import mixed, shingle_hashes
 from mirante.session import stored
 from mirante.sources.tables import read_table
@@ -167,7 +168,7 @@ def near_duplicates(
         .select("b.*", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     )
     met = stored(banded.drop("size").join(buckets, ["band", "key"]), "buckets")
-    candidates = met.select(F.col("first_id").alias("id")).distinct()
+    candidates = broadcast_if_small(stored(met.select(F.col("first_id").alias("id")).distinct(), "candidates"))
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")).join(candidates, "id", "left_semi").dropDuplicates(["id"])
     full = shingle_sets(texts, "id", "text").join(classes.select(F.col("first_id").alias("id"), "copies", "bands"), "id")
     block = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
@@ -193,7 +194,7 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate class: the one with the smallest id. Rows with a null id stay."""
     found = stored(near_duplicates(docs).where("doc_id is not null"), "near-duplicates")
-    extra = found.where("doc_id <> class_id").select(F.col("doc_id").alias("extra_id")).distinct()
+    extra = broadcast_if_small(stored(found.where("doc_id <> class_id").select(F.col("doc_id").alias("extra_id")).distinct(), "extra-copies"))
     kept = docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
     repeated = found.groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirante.llm.joins import broadcast_if_small
 from mirante.llm.spans import SPAN_TYPE, count_kind, describe, find_spans, let, no_spans, overlaps, replace_spans
 from mirante.session import stored
 from mirante.sources.tables import read_table
@@ -39,8 +40,6 @@ KINDS = ("email", "ip", "card", "phone")
 WORD = r"[\p{L}][\p{L}\p{N}]{2,}+"
 BREAK = r"[^\p{L}\p{N}]+"
 NEARBY_CHARS = 60
-#: Terms up to this many are broadcast to count them in the corpus; more are joined by a shuffle.
-BROADCAST_TERMS = 100_000
 
 
 def identifier_spans(text: Column) -> Column:
@@ -86,11 +85,10 @@ def nearby_terms(text: Column, span: Column, radius: int) -> Column:
     )
 
 
-def document_counts(docs: DataFrame, text: str, terms: DataFrame, broadcast_terms: int) -> DataFrame:
+def document_counts(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     """In how many documents each of ``terms`` occurs, over the whole corpus."""
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), BREAK))).alias("term"))
-    small = terms.limit(broadcast_terms + 1).count() <= broadcast_terms
-    return words.join(F.broadcast(terms) if small else terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    return words.join(broadcast_if_small(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
 
 
 def personal_spans(
@@ -101,7 +99,6 @@ def personal_spans(
     generalise_at: float = 0.7,
     min_contexts: int = 2,
     radius: int = NEARBY_CHARS,
-    broadcast_terms: int = BROADCAST_TERMS,
 ) -> DataFrame:
     """One row per document: its id, its identifiers as ``base`` and its disclosing terms as ``terms`` (both spans)."""
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -128,7 +125,7 @@ def personal_spans(
         "entity-terms",
     )
     n_docs = docs.count()
-    terms = document_counts(docs, "text", pairs.select("term").distinct(), broadcast_terms)
+    terms = document_counts(docs, "text", stored(pairs.select("term").distinct(), "terms"))
     entity_share = F.col("n_entity") / F.lit(float(max(n_docs, 1)))
     disclosure = F.log(F.col("n_both") / (entity_share * F.col("n_term"))) / -F.log(entity_share)
     disclosing = pairs.join(terms, "term").where(entity_share < 1).select("entity", "term", disclosure.alias("disclosure")).where(
