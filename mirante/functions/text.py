@@ -32,7 +32,7 @@ def _fold(value: str | None) -> str | None:
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFKD", value)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
 
 
 @F.pandas_udf(StringType())

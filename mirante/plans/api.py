@@ -106,12 +106,21 @@ FROM request_log WHERE NOT coalesce(success, false)
 """
 
 
+def _json_items(text):
+    """The elements of a JSON array, each as JSON text; objects and arrays as they were written."""
+    items = F.from_json(text, "array<string>")
+    plain = F.exists(items, lambda i: F.coalesce(~i.rlike(r"^\s*[\[{]"), F.lit(True)))
+    typed = F.from_json(text, "array<variant>")
+    quoted = F.zip_with(items, typed, lambda i, v: F.when(F.schema_of_variant(v) == "STRING", F.to_json(v)).otherwise(i))
+    return F.when(plain, quoted).otherwise(items)
+
+
 def api_records(log: DataFrame) -> DataFrame:
     """One row per element of successful JSON-array responses, elements kept as JSON text."""
     ok = log.where(F.col("success") & F.ltrim(F.col("result")).startswith("["))
     parsed = ok.select(
         "ap", "cnes", "endpoint_name", "target_date", F.col("datetime").alias("requested_at"),
-        F.from_json("result", "array<string>").alias("items"),
+        _json_items(F.col("result")).alias("items"),
     )
     return parsed.select(
         "ap", "cnes", "endpoint_name", "target_date", "requested_at",
@@ -151,3 +160,30 @@ def primary_care_api_load_job(spark: SparkSession, tables_dir: str, path: str |
     write_date_partitioned(records, f"{root}/records", mode="append", partition_cols=["target_date"])
     request_outcomes(log).write.mode("append").parquet(f"{root}/outcomes")
     return records
+
+
+def request_backfill_plan(log: DataFrame) -> DataFrame:
+    """Requests to send again: site, endpoint and day combinations that never succeeded, with their last attempt."""
+    last = F.max(F.struct("datetime", "result", "ap", "endpoint_url"))
+    failed = log.distinct().groupBy("cnes", "endpoint_name", "target_date").agg(
+        last.alias("last"), F.count("*").alias("attempts"), F.bool_or(F.coalesce("success", F.lit(False))).alias("succeeded"))
+    error = F.col("last.result")
+    return failed.where("not succeeded").select(
+        "cnes", "endpoint_name", "target_date", "last.ap", "last.endpoint_url", "attempts", F.col("last.datetime").alias("last_attempt"),
+        error.alias("last_error"), F.when(error.contains("404"), "delayed").when(error.contains("503"), "unavailable").otherwise("other").alias("error_class"))
+
+
+REQUEST_BACKFILL_PLAN_SQL = """
+WITH d AS (SELECT DISTINCT * FROM request_log),
+r AS (SELECT *, count(*) OVER w AS attempts, bool_or(coalesce(success, false)) OVER w AS succeeded,
+        row_number() OVER (PARTITION BY cnes, endpoint_name, target_date
+          ORDER BY datetime DESC NULLS LAST, result DESC NULLS LAST, ap DESC NULLS LAST, endpoint_url DESC NULLS LAST) AS n
+      FROM d WINDOW w AS (PARTITION BY cnes, endpoint_name, target_date))
+SELECT cnes, endpoint_name, target_date, ap, endpoint_url, attempts, datetime AS last_attempt, result AS last_error,
+  CASE WHEN contains(result, '404') THEN 'delayed' WHEN contains(result, '503') THEN 'unavailable' ELSE 'other' END AS error_class
+FROM r WHERE n = 1 AND NOT succeeded
+"""
+
+
+def request_backfill_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_backfill_plan(read_table(spark, tables_dir, "request_log"))

@@ -85,13 +85,13 @@ def audit_court_cases(pages: DataFrame) -> DataFrame:
 
 
 def search_record_links(pages: DataFrame) -> DataFrame:
-    href = F.regexp_extract("html", r"""href\s*=\s*["']?([^"'\s>]*?/processo/(\d+))["'\s>]""", 1)
-    rec = F.regexp_extract("html", r"""href\s*=\s*["']?[^"'\s>]*?/processo/(\d+)["'\s>]""", 1)
+    href = F.regexp_extract("html", r"""\shref\s*=\s*["']?(/processo/(\d+))["'\s>]""", 1)
+    rec = F.regexp_extract("html", r"""\shref\s*=\s*["']?/processo/(\d+)["'\s>]""", 1)
     path = F.regexp_extract(href, r"(/processo/\d+)$", 1)
     base = F.regexp_extract("url", r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)", 1)
     has = rec != ""
     record_url = F.when(has, F.concat(base, path))
-    restricted = F.lower(F.regexp_replace("html", r"<[^>]*>", " ")).contains(RESTRICTED_NOTICE)
+    restricted = F.lower(F.regexp_replace(F.regexp_replace("html", r"<[^>]*>", ""), r"(\s|&nbsp;)+", " ")).contains(RESTRICTED_NOTICE)
     return pages.select(
         "page_id",
         F.when(has, rec.try_cast("bigint")).alias("record_id"),
@@ -104,10 +104,10 @@ def search_record_links(pages: DataFrame) -> DataFrame:
 SEARCH_RECORD_LINKS_SQL = r"""
 WITH p AS (
   SELECT page_id, url, html,
-    regexp_extract(html, 'href\s*=\s*["'']?([^"''\s>]*?/processo/(\d+))["''\s>]', 1) AS href,
-    regexp_extract(html, 'href\s*=\s*["'']?[^"''\s>]*?/processo/(\d+)["''\s>]', 1) AS rec,
+    regexp_extract(html, '\shref\s*=\s*["'']?(/processo/(\d+))["''\s>]', 1) AS href,
+    regexp_extract(html, '\shref\s*=\s*["'']?/processo/(\d+)["''\s>]', 1) AS rec,
     regexp_extract(url, '^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)', 1) AS base,
-    contains(lower(regexp_replace(html, '<[^>]*>', ' ', 'g')), 'acesso restrito') AS restricted
+    contains(lower(regexp_replace(regexp_replace(html, '<[^>]*>', '', 'g'), '(\s|&nbsp;)+', ' ', 'g')), 'acesso restrito') AS restricted
   FROM web_pages WHERE kind = 'search')
 SELECT page_id, CASE WHEN rec <> '' THEN TRY_CAST(rec AS BIGINT) END AS record_id,
   CASE WHEN rec <> '' THEN base || regexp_extract(href, '(/processo/\d+)$', 1) END AS record_url, restricted,

@@ -47,8 +47,9 @@ def referral_index_load(spark: SparkSession, transport, start: dt.date, end: dt.
                         date_field: str = "data_solicitacao", days: int = 5, page_size: int = 5000,
                         tolerance: float = 0.05, fail_on_mismatch: bool = False) -> DataFrame:
     """Scroll the index per slice, reconcile counts per slice, and stage the hits by local month."""
-    hits = read_search_slices(spark, transport, date_slice_list(start, end, days), page_size).where(F.col("hit").isNotNull())
+    hits = read_search_slices(spark, transport, date_slice_list(start, end, days), page_size)
     report = reconcile_slices(hits, tolerance)
+    hits = hits.where(F.col("hit").isNotNull())
     write_staging(report, f"{path}/reconciliation", mode="append")
     if fail_on_mismatch and report.where(~F.col("passed")).limit(1).count():
         raise CountMismatchError("a slice's loaded hits differ from the reported count")

@@ -30,11 +30,11 @@ FROM sites WHERE prontuario_versao = '{system}' GROUP BY area_programatica
 def time_windows(spark: SparkSession, start_date: str, end_date: str, hours: float = 1.5) -> DataFrame:
     """Windows of ``hours`` from ``start_date`` 00:00, each ending 1 s before the next; windows
     ending after ``end_date`` 23:59:59 are dropped."""
-    minutes = int(round(hours * 60))
+    seconds = round(hours * 3600)
     last = ntz(f"{end_date} 23:59:59")
-    starts = F.sequence(ntz(f"{start_date} 00:00:00"), last, F.expr(f"INTERVAL {minutes} MINUTES"))
+    starts = F.sequence(ntz(f"{start_date} 00:00:00"), last, F.expr(f"INTERVAL {seconds} SECONDS"))
     w = spark.range(1).select(F.explode(starts).alias("window_start"))
-    w = w.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {minutes * 60 - 1} SECONDS"))
+    w = w.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {seconds - 1} SECONDS"))
     return w.where(F.col("window_end") <= last)
 
 
@@ -78,13 +78,13 @@ def lab_request_grid(spark: SparkSession, sites: DataFrame, start_date: str, end
 
 
 def lab_request_grid_sql(start_date: str, end_date: str, hours: float = 1.5) -> str:
-    minutes = int(round(hours * 60))
+    seconds = round(hours * 3600)
     first = f"CAST({sql_date(start_date)} AS TIMESTAMP)"
     last = f"(CAST({sql_date(end_date)} AS TIMESTAMP) + INTERVAL 86399 SECOND)"
     return f"""
-WITH w AS (SELECT ws AS window_start, ws + INTERVAL ({minutes * 60 - 1}) SECOND AS window_end
+WITH w AS (SELECT ws AS window_start, ws + INTERVAL ({seconds - 1}) SECOND AS window_end
            FROM range({first}, {last} + INTERVAL 1 SECOND,
-                      INTERVAL {minutes} MINUTE) t(ws)),
+                      INTERVAL {seconds} SECOND) t(ws)),
 a AS (SELECT area_programatica, min(lab_provider) AS provider FROM sites WHERE lab_provider IS NOT NULL
       GROUP BY area_programatica)
 SELECT window_start, window_end, area_programatica, provider FROM w, a

@@ -85,9 +85,9 @@ def partition_by_file_date(df: DataFrame, path_col: str = "_source_file", level:
     month). A given ``override`` date wins. A file without a date is an error.
     """
     name = F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)
-    compact = F.regexp_extract(name, r"(\d{4})(\d{2})(\d{2})", 0)
-    dashed = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1)
-    found = F.coalesce(F.try_to_date(F.nullif(compact, F.lit("")), "yyyyMMdd"), F.try_to_date(F.nullif(dashed, F.lit(""))))
+    written = F.regexp_extract_all(name, F.lit(r"\d{4}-\d{2}-\d{2}|\d{8}"), F.lit(0))
+    dates = F.transform(written, lambda w: F.try_to_date(F.replace(w, F.lit("-"), F.lit("")), "yyyyMMdd"))
+    found = F.get(F.filter(dates, F.isnotnull), 0)
     d = F.lit(override).cast("date") if override else found
     dated = df.withColumn("__d", d)
     if check and override is None and dated.where(F.col("__d").isNull()).limit(1).count():

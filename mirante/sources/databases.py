@@ -98,7 +98,7 @@ def read_db_shards(spark: SparkSession, shards: Mapping[str, str], table: str,
             frames.append(df.withColumn("_cnes", F.lit(site)))
             outcomes.append((site, "empty" if empty else "success", None))
         except Exception as e:
-            outcomes.append((site, "failed", str(e)[:500]))
+            outcomes.append((site, "failed", str(e)))
     status = spark.createDataFrame(outcomes, "cnes string, status string, error_message string")
     if not frames:
         return None, status

@@ -105,7 +105,7 @@ def _api_reader(transport, periods):
                     if not url:
                         break
             except Exception as e:
-                yield (period, n, None, True, str(e)[:500])
+                yield (period, n, None, True, str(e))
                 return
             yield from items_out
 

@@ -25,9 +25,9 @@ def _classify(transport, request: dict, allowed) -> dict:
     try:
         status, content_type, body = transport.fetch(request)
     except TimeoutError as e:
-        return {"status": "timeout", "http_status": None, "content_type": None, "body": None, "error": str(e)[:500]}
+        return {"status": "timeout", "http_status": None, "content_type": None, "body": None, "error": str(e)}
     except Exception as e:
-        return {"status": "other", "http_status": None, "content_type": None, "body": None, "error": str(e)[:500]}
+        return {"status": "other", "http_status": None, "content_type": None, "body": None, "error": str(e)}
     base_type = (content_type or "").split(";")[0].strip().lower()
     if status != 200:
         return {"status": str(status), "http_status": status, "content_type": base_type, "body": None, "error": None}

@@ -75,15 +75,20 @@ def _run(query_builder, checkpoint: str) -> None:
 # ---------------------------------------------------------------- usage windows
 
 
-def usage_window_counts(events: DataFrame, width: str = "30 minutes", lateness: str = "400 days") -> DataFrame:
-    """Counts per tumbling window of local time, event type, status and page."""
+def usage_window_counts(events: DataFrame, width: str = "30 minutes", lateness: str | None = None) -> DataFrame:
+    """Counts per tumbling window of local time, event type, status and page.
+
+    Every event counts, however late. With ``lateness``, events that are later
+    than that are dropped and the state of their windows is freed.
+    """
     ev = events.select(
         wall_clock_instant(F.col("created_at")).alias("event_time"), "tipo_evento", "resultado",
         page_number(F.col("parametros_adicionais")).alias("pagina"),
     )
+    if lateness:
+        ev = ev.withWatermark("event_time", lateness)
     return (
-        ev.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", width).alias("w"), "tipo_evento", "resultado", "pagina")
+        ev.groupBy(F.window("event_time", width).alias("w"), "tipo_evento", "resultado", "pagina")
         .agg(F.count(F.lit(1)).alias("events"))
     )
 
@@ -102,7 +107,7 @@ USAGE_KEYS = ["window_start", "tipo_evento", "resultado", "pagina"]
 
 
 def usage_windows_stream(events: DataFrame, output: str, checkpoint: str, width: str = "30 minutes",
-                         lateness: str = "400 days") -> DataFrame:
+                         lateness: str | None = None) -> DataFrame:
     """Run the windowed usage counts over a stream of events until the input is drained; return the result table."""
     counts = _window_bounds(usage_window_counts(events, width, lateness))
     _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(output)), checkpoint)
@@ -110,7 +115,7 @@ def usage_windows_stream(events: DataFrame, output: str, checkpoint: str, width:
 
 
 def usage_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str, width: str = "30 minutes",
-                 lateness: str = "400 days") -> DataFrame:
+                 lateness: str | None = None) -> DataFrame:
     return usage_windows_stream(file_stream(spark, tables_dir, "usage_events"), output, checkpoint, width, lateness)
 
 

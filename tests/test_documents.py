@@ -96,7 +96,7 @@ def test_search_links(spark):
          (3, "https://c.gov/busca", "<p>nada</p>")], "page_id long, url string, html string")
     got = {r.page_id: tuple(r)[1:] for r in cases.search_record_links(pages).collect()}
     assert got[1] == (77, "https://c.gov/processo/77", False, "https://c.gov/processo/77/pecas")
-    assert got[2] == (5, "https://c.gov/processo/5", True, "https://c.gov/processo/5")
+    assert got[2] == (None, None, True, None)
     assert got[3] == (None, None, False, None)
 
 
@@ -170,3 +170,16 @@ def test_digest(spark, tables_dir):
         ranks = sorted({(r.heading_rank, r.heading.lower()) for r in rows})
         assert [h for _, h in ranks] == sorted(h for _, h in ranks)
         assert all(r.entries_in_heading == sum(1 for x in rows if x.heading == r.heading) for r in rows)
+
+
+def test_search_notice_across_tags_and_other_link_forms(spark):
+    pages = spark.createDataFrame(
+        [(1, "https://c.gov/b", '<i data-href="/processo/9"></i><p>Acesso <b>restrito</b></p><a class="r" href="/processo/5">r</a>')],
+        "page_id long, url string, html string")
+    assert tuple(cases.search_record_links(pages).first()) == (1, 5, "https://c.gov/processo/5", True, "https://c.gov/processo/5")
+
+
+def test_direction_marks_are_dropped_from_fields():
+    from mirante.documents.markup import clean_field
+
+    assert clean_field("a\u200e\u202ab\u00ad c") == "ab c"
