@@ -35,7 +35,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WINDOW = 16
 CHUNK_BITS = 10
 #: Bytes of chunks that a worker keeps; beyond that it starts afresh.
-MAX_KEPT_BYTES = 32 << 20
+MAX_KEPT_BYTES = 16 << 20
 
 FIRST_BREAK = re.compile(rb"[!-~](?= [!-~])")
 LAST_BREAK = re.compile(rb"(?s).*[!-~](?= [!-~])")
@@ -80,17 +80,17 @@ class Codec:
         self.pieces = [b""] * (max(*ranks.values(), *special.values()) + 1)
         for piece, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
             self.pieces[i] = piece
-        self.kept: dict[bytes, tuple[int, int, list[int]]] = {}
+        self.kept: dict[bytes, tuple[int, int, np.ndarray]] = {}
         self.kept_bytes = 0
 
-    def plain(self, data: bytes) -> list[int]:
-        return self.bpe.encode(data.decode(), allowed_special="all") if data else []
+    def plain(self, data: bytes) -> np.ndarray:
+        return np.array(self.bpe.encode(data.decode(), allowed_special="all") if data else [], np.int32)
 
-    def chunk(self, data: bytes) -> tuple[int, int, list[int]]:
+    def chunk(self, data: bytes) -> tuple[int, int, np.ndarray]:
         """Where the first and last certain boundaries of a chunk lie, and the tokens between them."""
         if (known := self.kept.get(data)) is None:
             first = FIRST_BREAK.search(data)
-            known = (-1, -1, [])
+            known = (-1, -1, self.plain(b""))
             if first:
                 a, b = first.end(), LAST_BREAK.match(data).end()
                 known = (a, b, self.plain(data[a:b]))
@@ -101,7 +101,7 @@ class Codec:
             self.kept_bytes += len(data)
         return known
 
-    def encode(self, data: bytes, ends: list[int]) -> list[int]:
+    def encode(self, data: bytes, ends: list[int]) -> np.ndarray:
         """Token ids of a text whose chunks end at ``ends``."""
         ids, join, start = [], [], 0
         for end in [*ends, len(data)]:
@@ -110,12 +110,11 @@ class Codec:
             if first < 0:
                 join.append(part)
             else:
-                ids += self.plain(b"".join([*join, part[:first]]))
-                ids += inner
+                ids += [self.plain(b"".join([*join, part[:first]])), inner]
                 join = [part[last:]]
-        return ids + self.plain(b"".join(join))
+        return np.concatenate([*ids, self.plain(b"".join(join))])
 
-    def encode_all(self, texts: pa.Array) -> tuple[list[int], np.ndarray]:
+    def encode_all(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         data, bounds = text_buffer(texts)
         ends, whole = chunk_ends(data, bounds), data.tobytes()
         at = np.searchsorted(ends, bounds, side="right")
@@ -124,7 +123,7 @@ class Codec:
             a, b = int(bounds[i]), int(bounds[i + 1])
             found = self.encode(whole[a:b], (ends[at[i] : at[i + 1]] - a).tolist())
             lengths.append(len(found))
-            ids.append(np.array(found, np.int32))
+            ids.append(found)
         return ids, np.array(lengths)
 
     def decode(self, ids: np.ndarray) -> str:
