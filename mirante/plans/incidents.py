@@ -320,12 +320,16 @@ FROM p
 
 
 def incident_report(ep: DataFrame, day) -> DataFrame:
-    """The day's listing with code group, best label, age and display label per episode."""
+    """The day's listing with code group, best label, age and display label per episode, and the day's counts on every row."""
     listing = incident_listing(ep, day)
-    labels = best_code_label(ep.where(F.col("data_particao") == F.lit(day).cast("date")))
+    of_day = ep.where(F.col("data_particao") == F.lit(day).cast("date"))
+    labels = best_code_label(of_day)
+    counts = ["visits", "identified_people", "unidentified_visits", "distinct_codes"]
+    summary = incident_summary(of_day).select("data_particao", *(F.col(c).alias(f"day_{c}") for c in counts))
     code = F.upper(F.trim(F.col("cid_id")))
     cpf = blank_to_null(F.col("cpf"))
     report = listing.join(labels.withColumnRenamed("label", "code_label").drop("variants"), "cid_id", "left")
+    report = report.withColumn("data_particao", F.lit(day).cast("date")).join(summary, "data_particao", "left")
     return report.select(
         "rank",
         "episodio_id",
@@ -339,6 +343,7 @@ def incident_report(ep: DataFrame, day) -> DataFrame:
         "id_cnes",
         "estabelecimento",
         "fornecedor",
+        *(f"day_{c}" for c in counts),
     )
 
 

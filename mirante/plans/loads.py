@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.dates import closing_period_start, month_year_text, ntz, sql_date, sql_time
 from mirante.functions.labels import duration_label
-from mirante.session import scratch_path
+from mirante.session import scratch_path, stored
 from mirante.sinks.staging import append_audit_log
 from mirante.sources.tables import read_table
 
@@ -341,11 +341,10 @@ def audit_log_append_job(
 ) -> DataFrame:
     """Append one run's outcomes to the audit log (partitioned by event date); return the rows appended."""
     log = load_log(spark, tables_dir)
-    rows = audit_rows(load_outcomes(log, source), run_id, as_of or latest_update(log))
+    rows = stored(audit_rows(load_outcomes(log, source), run_id, as_of or latest_update(log)), "outcomes")
     path = audit_path or scratch_path(spark, "audit_log")
     append_audit_log(rows, path)
-    written = spark.read.parquet(path).where(F.col("run_id") == run_id)
-    return written.select(*rows.columns)
+    return rows
 
 
 # ---------------------------------------------------------------- reconciliation

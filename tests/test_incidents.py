@@ -49,3 +49,9 @@ def test_code_group_examples(spark):
     df = spark.createDataFrame([("Y891",), ("X99",), ("Z00",), (None,), ("w20",)], "c string")
     out = [r.g for r in df.select(inc.code_group(F.upper(F.col("c"))).alias("g")).collect()]
     assert out == ["Y85-Y89", "X85-Y09", "?", "?", "W20-W49"]
+
+
+def test_report_carries_the_counts_of_its_day(spark, tables_dir):
+    rows = inc.incident_report_job(spark, tables_dir).collect()
+    assert {r.day_visits for r in rows} == {len(rows)}
+    assert {r.day_distinct_codes for r in rows} == {len({r.cid_id for r in rows} - {None})}
