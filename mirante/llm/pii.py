@@ -2,8 +2,8 @@
 
 Identifiers (e-mail and IP addresses, payment cards, phone numbers) are found
 by pattern. Each distinct identifier is then a protected entity, and the corpus
-shows which words near it disclose it. With p(.) as shares of all documents, a
-term's disclosure of an entity is
+shows which words of the same documents disclose it. With p(.) as shares of all
+documents, a term's disclosure of an entity is
 
     PMI(entity, term) / IC(entity),
     PMI = log(p(entity, term) / (p(entity) p(term))),  IC = -log p(entity)
@@ -11,11 +11,14 @@ term's disclosure of an entity is
 which is 1 for a term found with this entity only, and 0 for a term that is
 independent of it. Terms from ``remove_at`` are removed, those from
 ``generalise_at`` replaced by a general word for their kind. A term needs
-``min_contexts`` different surroundings of one entity as evidence, so that
-copies of a document do not count as such.
-
-Null texts count as empty and have no spans; repeated rows give repeated
-results; rows with a null id keep their patterns but get no terms.
+``min_contexts`` pieces of evidence for one entity, so that copies of a document
+do not count as such. If it meets the entity in so many documents that differ in
+their words, it is taken out of all documents, with or without the identifier.
+If it only stands in so many different surroundings of the identifier, as in one
+document or in edited copies, it is taken out of the documents with the entity.
+
+Words inside e-mail addresses are not words of the text. Null texts count as
+empty and have no spans; repeated rows give repeated results; ids may be null.
 """
 
 from __future__ import annotations
@@ -40,6 +43,11 @@ KINDS = ("email", "ip", "card", "phone")
 WORD = r"[\p{L}][\p{L}\p{N}]{2,}+"
 BREAK = r"[^\p{L}\p{N}]+"
 NEARBY_CHARS = 60
+#: Texts that share this part of their words are copies of each other, as estimated from so many word hashes.
+COPY_SHARE = 0.75
+SKETCH_SIZE = 128
+#: Rows with lists of spans up to this many are broadcast.
+BROADCAST_TEXTS = 200_000
 
 
 def identifier_spans(text: Column) -> Column:
@@ -85,10 +93,98 @@ def nearby_terms(text: Column, span: Column, radius: int) -> Column:
     )
 
 
+def words(text: Column) -> Column:
+    """The distinct words of ``text``, as they are written, without those in e-mail addresses."""
+    spoken = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_distinct(F.split(spoken, BREAK))
+
+
+def said_terms(text: Column) -> Column:
+    """The distinct words of ``text`` in lower case."""
+    return F.array_distinct(F.transform(words(text), F.lower))
+
+
 def document_counts(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     """In how many documents each of ``terms`` occurs, over the whole corpus."""
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), BREAK))).alias("term"))
-    return words.join(broadcast_if_small(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    said = docs.select(F.explode(said_terms(F.col(text))).alias("term"))
+    return said.join(broadcast_if_small(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+
+
+def likeness(one: Column, other: Column) -> Column:
+    """The share of words that two texts have in common, from the smallest hashes of their words."""
+    both = F.slice(F.array_sort(F.array_union(one, other)), 1, SKETCH_SIZE)
+    return F.size(F.array_intersect(both, F.array_intersect(one, other))) / F.size(both)
+
+
+def in_unlike_texts(met: DataFrame, sketches: DataFrame, min_texts: int) -> DataFrame:
+    """The pairs of ``entity`` and ``term`` that meet in ``min_texts`` texts of which none is a copy of another."""
+    met = met.select("entity", "term", "key")
+    for _ in range(min_texts - 1):
+        met = met.join(met.groupBy("entity", "term").agg(F.min("key").alias("first")), ["entity", "term"])
+        unlike = (
+            met.select("key", "first").distinct()
+            .join(sketches, "key")
+            .join(sketches.select(F.col("key").alias("first"), F.col("sketch").alias("first_sketch")), "first")
+            .where(likeness(F.col("sketch"), F.col("first_sketch")) < COPY_SHARE)
+            .select("key", "first")
+        )
+        met = stored(met.join(unlike, ["key", "first"], "left_semi").drop("first"), "unlike-texts")
+    return met.select("entity", "term").distinct()
+
+
+def disclosing_terms(
+    docs: DataFrame, mentions: DataFrame, remove_at: float, generalise_at: float, min_contexts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Terms to take out of all texts (``term``, ``kind``), and those of single texts (``key``, ``term``, ``kind``).
+
+    ``docs`` has ``key`` and ``text``; ``mentions`` one row for each identifier in each distinct text.
+    """
+    least = min(generalise_at, remove_at)
+    n_docs = float(max(docs.count(), 1))
+    links = mentions.groupBy("key", "entity").agg(F.first("copies").alias("copies"), F.countDistinct("context").alias("places"))
+    entities = links.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.sum("places").alias("places"))
+    entities = entities.where((F.col("places") >= min_contexts) & (F.col("n_entity") < n_docs)).drop("places")
+    links = stored(links.drop("places").join(entities, "entity"), "entities")
+
+    keys = broadcast_if_small(stored(links.select("key").distinct(), "entity-texts"))
+    texts = docs.join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    texts = texts.select("key", F.filter(said_terms(F.col("text")), lambda w: w.rlike(rf"^{WORD}")).alias("terms"))
+    hashes = F.array_sort(F.transform("terms", lambda w: F.xxhash64(w)))
+    texts = stored(texts.select("key", "terms", F.slice(hashes, 1, SKETCH_SIZE).alias("sketch")), "entity-words")
+    said = texts.select("key", F.explode("terms").alias("term"))
+    counts = stored(document_counts(docs, "text", stored(said.select("term").distinct(), "terms")), "term-counts")
+
+    # As p(entity, term) <= p(entity), more frequent terms cannot reach the least disclosure.
+    rare = F.col("n_term") <= 1.000001 * n_docs * F.pow(F.col("n_entity") / n_docs, F.lit(least))
+    met = stored(said.join(broadcast_if_small(counts), "term").join(broadcast_if_small(links), "key").where(rare), "entity-terms")
+    share = F.col("n_entity") / n_docs
+    disclosure = F.log(F.col("n_both") / (share * F.col("n_term"))) / -F.log(share)
+    pairs = met.groupBy("entity", "term", "n_entity", "n_term").agg(F.sum("copies").alias("n_both"))
+    pairs = stored(pairs.select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= least), "disclosing")
+
+    close = mentions.select("entity", "context", F.explode("terms.term").alias("term")).groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"))
+    apart = in_unlike_texts(met.join(broadcast_if_small(pairs), ["entity", "term"], "left_semi"), texts.select("key", "sketch"), min_contexts)
+    kind = F.when(F.max("disclosure") >= remove_at, "removed_term").otherwise("general_term").alias("kind")
+    everywhere = pairs.join(apart, ["entity", "term"], "left_semi").groupBy("term").agg(kind)
+    close = pairs.join(close.where(F.col("contexts") >= min_contexts), ["entity", "term"], "left_semi")
+    return everywhere, met.select("key", "entity", "term").join(broadcast_if_small(stored(close, "close-terms")), ["entity", "term"]).groupBy("key", "term").agg(kind)
+
+
+def locate_terms(docs: DataFrame, everywhere: DataFrame, single: DataFrame) -> DataFrame:
+    """The spans of terms, as from ``disclosing_terms``, in each distinct text that has any, by its ``key``."""
+    said = docs.select("key", F.explode(said_terms(F.col("text"))).alias("term")).join(broadcast_if_small(everywhere), "term")
+    named = said.select("key", "term", "kind").union(single.select("key", "term", "kind")).groupBy("key", "term").agg(F.max("kind").alias("kind"))
+    named = stored(named.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds")), "named")
+    texts = docs.join(broadcast_if_small(named.select("key")), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")).join(named, "key")
+    written = F.filter(words(F.col("text")), lambda w: F.map_contains_key(F.col("kinds"), F.lower(w)))
+    whole = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(written, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return texts.select(
+        "key",
+        F.transform(
+            find_spans(F.col("text"), whole, "term"),
+            lambda s: F.struct(F.element_at(F.col("kinds"), F.lower(s["match"])).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match")),
+        ).cast(SPAN_TYPE).alias("terms"),
+    )
 
 
 def personal_spans(
@@ -101,54 +197,23 @@ def personal_spans(
     radius: int = NEARBY_CHARS,
 ) -> DataFrame:
     """One row per document: its id, its identifiers as ``base`` and its disclosing terms as ``terms`` (both spans)."""
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = docs.select("doc_id", "text", identifier_spans(F.col("text")).alias("base"))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    found = docs.select("doc_id", "key", "text", identifier_spans(F.col("text")).alias("base"))
     found = stored(
         found.select(
             "doc_id",
+            "key",
             "base",
             F.when(F.size("base") > 0, F.transform("base", lambda s: nearby_terms(F.col("text"), s, radius))).alias("near"),
         ),
         "identifiers",
     )
-    near = found.where(F.col("doc_id").isNotNull() & F.col("near").isNotNull()).select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
-    entities = near.groupBy("entity").agg(
-        F.countDistinct("doc_id").alias("n_entity"), F.countDistinct("context").alias("contexts")
-    ).where(F.col("contexts") >= min_contexts)
-    located = near.join(entities, "entity").select("doc_id", "entity", "n_entity", "context", F.explode("terms").alias("t")).select(
-        "doc_id", "entity", "n_entity", "context", "t.*"
-    )
-    pairs = stored(
-        located.groupBy("entity", "term").agg(
-            F.first("n_entity").alias("n_entity"), F.countDistinct("doc_id").alias("n_both"), F.countDistinct("context").alias("contexts")
-        ).where(F.col("contexts") >= min_contexts).drop("contexts"),
-        "entity-terms",
-    )
-    n_docs = docs.count()
-    terms = document_counts(docs, "text", stored(pairs.select("term").distinct(), "terms"))
-    entity_share = F.col("n_entity") / F.lit(float(max(n_docs, 1)))
-    disclosure = F.log(F.col("n_both") / (entity_share * F.col("n_term"))) / -F.log(entity_share)
-    disclosing = pairs.join(terms, "term").where(entity_share < 1).select("entity", "term", disclosure.alias("disclosure")).where(
-        F.col("disclosure") >= min(generalise_at, remove_at)
-    )
-    spans = (
-        located.join(disclosing, ["entity", "term"])
-        .groupBy("doc_id", "start", "end")
-        .agg(F.max(F.struct("disclosure", "match")).alias("m"))
-        .select("doc_id", F.struct(F.col("start"), F.col("end"), F.col("m.match").alias("match"), F.col("m.disclosure").alias("disclosure")).alias("s"))
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list("s")).alias("terms"))
-        .select(
-            "doc_id",
-            F.transform(
-                "terms",
-                lambda s: F.struct(
-                    F.when(s["disclosure"] >= remove_at, "removed_term").otherwise("general_term").alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match")
-                ),
-            ).cast(SPAN_TYPE).alias("terms"),
-        )
-    )
-    return found.select("doc_id", "base").join(spans, "doc_id", "left").select(
+    near = found.where(F.col("near").isNotNull()).groupBy("key").agg(F.count("*").alias("copies"), F.first("near").alias("near"))
+    mentions = stored(near.select("key", "copies", F.explode("near").alias("n")).select("key", "copies", "n.*"), "mentions")
+    docs = docs.select("key", "text")
+    everywhere, single = disclosing_terms(docs, mentions, remove_at, generalise_at, min_contexts)
+    spans = stored(locate_terms(docs, stored(everywhere, "disclosing-terms"), single), "term-spans")
+    return found.select("doc_id", "key", "base").join(broadcast_if_small(spans, BROADCAST_TEXTS), "key", "left").select(
         "doc_id",
         "base",
         F.filter(F.coalesce("terms", no_spans()), lambda t: ~overlaps(t, F.col("base"))).alias("terms"),

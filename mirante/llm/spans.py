@@ -23,8 +23,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def find_spans(text: Column, pattern: str, kind: str) -> Column:
-    """Every leftmost non-overlapping match of ``pattern``, in text order.
+def find_spans(text: Column, pattern: str | Column, kind: str) -> Column:
+    """Every leftmost non-overlapping match of ``pattern``, the same for all rows or a column, in text order.
 
     The text between matches and the matches themselves alternate, so running
     lengths give each match's position.
@@ -58,7 +58,7 @@ def find_spans(text: Column, pattern: str, kind: str) -> Column:
             lambda done: done["found"],
         ),
     )
-    return F.when(text.rlike(pattern), located).otherwise(no_spans())
+    return F.when(F.rlike(text, F.lit(pattern)), located).otherwise(no_spans())
 
 
 def overlaps(span: Column, others: Column) -> Column:

@@ -4,6 +4,7 @@ All addresses, numbers and names here are made up for the tests.
 """
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -81,6 +82,26 @@ def test_terms_found_with_one_person_only_are_removed(spark):
     assert rows[2].terms == [] and rows[2].clean == texts[2]
 
 
+def test_names_far_from_the_identifier_and_without_it_are_removed(spark):
+    # Letters, names and addresses are made up for the test.
+    rng = random.Random(4)
+    filler = lambda: " ".join(rng.choices([f"w{c}{d}rd" for c in "abcdefgh" for d in "aeiouy"], k=60))
+    signed = "\n" + "With the kindest regards from our office in the old town hall, second floor\n" + "quill@town.example.com" + "\n" + "Open on weekdays from nine to noon and on request at other times"
+    texts = [f"Dear Marblewick, {filler()}{signed}" for _ in range(3)] + [f"{filler()} Marblewick, {filler()}", f"Marblewicks {filler()}"]
+    texts += [filler() for _ in range(200)]
+    docs = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id or 0: [(s.match, s.start) for s in r.terms if s.match.startswith("Marble")] for r in personal_spans(docs).collect()}
+    assert rows == {i: [("Marblewick", t.index("Marblewick"))] if i < 4 else [] for i, t in enumerate(texts)}
+
+
+def test_near_copies_are_no_evidence(spark):
+    # Made up for the test: one text in ten versions, each with another word changed far from the address.
+    words = [f"{a}{b}word" for a in "abcdefghij" for b in "aeiouy"]
+    versions = [" ".join([*words[:i], "changed", *words[i + 1 :]]) + " " + "- " * 40 + "ana@clinic.example.com" for i in range(10)]
+    docs = spark.createDataFrame(list(enumerate(versions + [f"other text {i}" for i in range(200)])), "doc_id long, text string")
+    assert all(r.terms == [] for r in personal_spans(docs).collect())
+
+
 def test_copies_are_no_evidence(spark):
     docs = spark.createDataFrame([(i, "unusual surroundings of ana@clinic.example.com here") for i in range(20)] + [(99, "x")], "doc_id long, text string")
     assert all(r.terms == [] for r in personal_spans(docs).collect())
