@@ -28,10 +28,10 @@ BREAK = r"[^\p{L}\p{N}]+"
 QUARTERS = 4
 SHINGLE = 5
 THRESHOLD = 0.8
-#: Blocks of 5 bits (the last has 3); fingerprints within BLOCKS - 1 bits share one. A
-#: window that keeps 0.8 of an item's shingles differs from it in 8 bits on average.
-BLOCKS = 13
-BLOCK_BITS = 5
+#: Blocks of 3 or 4 bits; fingerprints within BLOCKS - 1 bits share one. A window that keeps
+#: 0.8 of an item's shingles differs from it in 8 bits on average, and rarely in more than 16.
+BLOCKS = 17
+BLOCK_BITS = 4
 #: Counters of 21 bits, three in a 63-bit number: numbers of up to a million words fit.
 LANES = 21
 LANE_MASK = 1 | 1 << LANES | 1 << 2 * LANES
@@ -62,7 +62,8 @@ def simhash(word: Column) -> Column:
 
 def blocks(fingerprint: Column) -> Column:
     """Each block's number and bits as one number."""
-    return F.array(*(F.shiftright(fingerprint, i * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1) + (i << BLOCK_BITS) for i in range(BLOCKS)))
+    edges = [i * 3 * LANES // BLOCKS for i in range(BLOCKS + 1)]
+    return F.array(*(F.shiftright(fingerprint, a).bitwiseAND((1 << b - a) - 1) + (i << BLOCK_BITS) for i, (a, b) in enumerate(zip(edges, edges[1:]))))
 
 
 def shingles(word: Column) -> Column:
@@ -120,6 +121,8 @@ def find_leaks(
     printed = cut.select("*", simhash(F.col("words")).alias("print")).select("*", F.explode(blocks(F.col("print"))).alias("block"))
     keyed = items.select("item_id", "n", "item_print", "item_shingles", F.explode(blocks(F.col("item_print"))).alias("block"))
     near = printed.join(keyed, ["n", "block"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
+    # Pairs that share several blocks are verified once, at the first of them.
+    near = near.where(F.col("block") == F.get(F.array_intersect(blocks(F.col("print")), blocks(F.col("item_print"))), F.lit(0)))
     verified = near.select("doc_id", "item_id", "start", similarity(shingles(F.col("words")), F.col("item_shingles")).alias("similarity"))
     return (
         verified.where(F.col("similarity") >= threshold)

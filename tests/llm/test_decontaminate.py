@@ -41,6 +41,25 @@ def test_verbatim_items_in_documents(spark, tables_dir):
     assert quoted and quoted <= found and len(found) <= 1.1 * len(quoted)
 
 
+def test_quotes_changed_at_an_end_up_to_the_threshold(spark, tables_dir):
+    """The changed words are made up for the test."""
+    def alike(one, other):
+        one, other = ({" ".join(w[i : i + 5]) for i in range(len(w) - 4)} for w in (one, other))
+        return sum(map(len, one & other)) / sum(map(len, one | other))
+
+    rng, rows, planted = random.Random(8), [], set()
+    items = read_table(spark, tables_dir, "benchmark").select("item_id", words(F.col("text")).alias("words")).where(F.size("words") >= 12)
+    for item in items.orderBy("item_id").collect():
+        for end in (0, 1) * 3:
+            other = prose(rng, len(item.words)).split()
+            edited = lambda k: other[:k] + item.words[k:] if end == 0 else item.words[: len(item.words) - k] + other[len(item.words) - k :]
+            most = max(k for k in range(len(other)) if alike(item.words, edited(k)) >= 0.8)
+            rows.append((len(rows), " ".join(edited(most))))
+            planted.add((rows[-1][0], item.item_id))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert planted <= {(r.doc_id, r.item_id) for r in find_leaks(docs, read_table(spark, tables_dir, "benchmark")).collect()}
+
+
 def test_close_fingerprints_share_a_block(spark):
     rng = random.Random(3)
     pairs = []
