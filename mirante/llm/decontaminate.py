@@ -1,13 +1,15 @@
 """Benchmark items quoted in documents, found by SimHash over item-sized windows.
 
 A window has as many words as an item. Windows are laid where a document
-repeats one of the item's pivot words (the longest word of each quarter), so
-that the two line up. Every window and item gets a 63-bit SimHash of its words,
-cut into ``BLOCKS`` blocks. Two fingerprints that differ in fewer bits than
-there are blocks agree on at least one block, so a join on the blocks finds all
-items within that radius. Candidates are verified exactly: the
-shingles that window and item share must carry at least ``threshold`` of the
-weight of all their shingles, with a shingle's length in characters as weight.
+repeats one of the item's pivot words (the longest word of each of its
+segments), so that the two line up. Segments are short enough that a quote with
+every pivot word changed falls below the threshold. Every window and item gets a
+63-bit SimHash of its words, cut into ``BLOCKS`` blocks. Of two fingerprints
+within ``RADIUS`` bits at least one block differs in no more than ``NEAR`` bits,
+so a join of the windows' blocks with all blocks near the items' finds every
+such pair. Candidates are verified exactly: the shingles that window and item
+share must carry at least ``threshold`` of the weight of all their shingles,
+with a shingle's length in characters as weight.
 
 Words are runs of letters and digits in lower case, so changed punctuation or
 case hides nothing. Null and empty texts match nothing. Repeated rows give one
@@ -16,6 +18,9 @@ result per document id and item; items with equal texts are all reported.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,45 +30,49 @@ from mirante.session import stored
 from mirante.sources.tables import read_table
 
 BREAK = r"[^\p{L}\p{N}]+"
-QUARTERS = 4
+#: An item has at least this many segments, and one for each ``SEGMENT`` words. A changed word takes five shingles
+#: with it, so at most one word in 45 can change alone within the threshold.
+SEGMENTS = 4
+SEGMENT = 40
 SHINGLE = 5
 THRESHOLD = 0.8
-#: Blocks of 3 or 4 bits; fingerprints within BLOCKS - 1 bits share one. A window that keeps
-#: 0.8 of an item's shingles differs from it in 8 bits on average, and rarely in more than 16.
-BLOCKS = 17
-BLOCK_BITS = 4
+#: A window that keeps 0.8 of an item's shingles differs from it in 8 bits on average, and rarely in more than 16.
+BLOCKS = 6
+NEAR = 2
+RADIUS = BLOCKS * (NEAR + 1) - 1
+EDGES = [i * 63 // BLOCKS for i in range(BLOCKS + 1)]
 #: Counters of 21 bits, three in a 63-bit number: numbers of up to a million words fit.
 LANES = 21
 LANE_MASK = 1 | 1 << LANES | 1 << 2 * LANES
-#: Documents with windows up to this many are broadcast to their texts; more are joined by a shuffle.
-BROADCAST_DOCUMENTS = 200_000
+#: Windows up to this many are broadcast to their texts; more are joined by a shuffle.
+BROADCAST_WINDOWS = 1_000_000
 
 
 def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BREAK), "")
 
 
-def simhash(word: Column) -> Column:
-    """63 bits, each set if it is set in the hashes of more than half of the words."""
-    hashes = F.transform(word, lambda w: F.xxhash64(w))
-    lanes = let(
-        hashes,
-        lambda hs: F.transform(
-            F.sequence(F.lit(0), F.lit(LANES - 1)),
-            lambda k: F.aggregate(hs, F.lit(0).cast("bigint"), lambda total, h: total + F.call_function("shiftright", h, k).bitwiseAND(LANE_MASK)),
-        ),
+def fingerprints(said: DataFrame, *keys: str) -> DataFrame:
+    """For each group of ``word`` by ``keys`` 63 bits as ``print``, each set if it is set in the hashes of more than half of the words."""
+    hashed = said.select(*keys, F.xxhash64("word").alias("hash"))
+    lanes = hashed.groupBy(*keys).agg(
+        F.count("*").alias("said"), *(F.sum(F.shiftright("hash", k).bitwiseAND(LANE_MASK)).alias(f"lane_{k}") for k in range(LANES))
     )
-    def bit(lane: Column, b: Column) -> Column:
-        count = F.call_function("shiftright", F.get(lane, b % LANES), (F.floor(b / LANES) * LANES).cast("int")).bitwiseAND((1 << LANES) - 1)
-        return F.when(2 * count > F.size(word), F.call_function("shiftleft", F.lit(1).cast("bigint"), b)).otherwise(F.lit(0).cast("bigint"))
-
-    return let(lanes, lambda lane: F.aggregate(F.sequence(F.lit(0), F.lit(3 * LANES - 1)), F.lit(0).cast("bigint"), lambda f, b: f.bitwiseOR(bit(lane, b))))
+    seen = lambda b: F.shiftright(f"lane_{b % LANES}", b // LANES * LANES).bitwiseAND((1 << LANES) - 1)
+    bits = (F.when(2 * seen(b) > F.col("said"), F.lit(1 << b)).otherwise(F.lit(0)).cast("bigint") for b in range(3 * LANES))
+    return lanes.select(*keys, reduce(Column.bitwiseOR, bits).alias("print"))
 
 
 def blocks(fingerprint: Column) -> Column:
-    """Each block's number and bits as one number."""
-    edges = [i * 3 * LANES // BLOCKS for i in range(BLOCKS + 1)]
-    return F.array(*(F.shiftright(fingerprint, a).bitwiseAND((1 << b - a) - 1) + (i << BLOCK_BITS) for i, (a, b) in enumerate(zip(edges, edges[1:]))))
+    """Each block's bits, with the block's number above them."""
+    return F.array(*(F.shiftright(fingerprint, a).bitwiseAND((1 << b - a) - 1) + (i << 16) for i, (a, b) in enumerate(zip(EDGES, EDGES[1:]))))
+
+
+def nearby_blocks(fingerprint: Column) -> Column:
+    """The blocks of all fingerprints that differ in up to ``NEAR`` bits of one block."""
+    flips = [[sum(1 << bit for bit in chosen) for k in range(NEAR + 1) for chosen in combinations(range(b - a), k)] for a, b in zip(EDGES, EDGES[1:])]
+    flipped = lambda i, block: F.transform(F.array(*map(F.lit, flips[i])), lambda flip: block.bitwiseXOR(flip))
+    return let(blocks(fingerprint), lambda block: F.flatten(F.array(*(flipped(i, block[i]) for i in range(BLOCKS)))))
 
 
 def shingles(word: Column) -> Column:
@@ -71,24 +80,64 @@ def shingles(word: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(word, i, SHINGLE), " ")))
 
 
+def weight(shingle: Column) -> Column:
+    return F.aggregate(shingle, F.lit(0).cast("bigint"), lambda total, x: total + F.length(x))
+
+
 def similarity(one: Column, other: Column) -> Column:
     """Weight of the shingles in both lists over the weight of those in either."""
-    weight = lambda s: F.aggregate(s, F.lit(0).cast("bigint"), lambda total, x: total + F.length(x))
-    return weight(F.array_intersect(one, other)) / F.greatest(weight(F.array_union(one, other)), F.lit(1))
+    shares = F.struct(weight(one).alias("one"), weight(other).alias("other"), weight(F.array_intersect(one, other)).alias("both"))
+    return let(shares, lambda s: s["both"] / F.greatest(s["one"] + s["other"] - s["both"], F.lit(1)))
 
 
 def pivots(items: DataFrame) -> DataFrame:
-    """The longest word of each quarter of each item: ``word``, its ``offset`` in the item and the item's length ``n``."""
+    """The longest word of each segment of each item: ``word``, its ``offset`` in the item and the item's length ``n``."""
     placed = items.select("item_id", "n", F.posexplode("words").alias("offset", "word"))
-    quarter = F.floor(F.col("offset") * QUARTERS / F.col("n"))
+    segment = F.floor(F.col("offset") * F.greatest(F.lit(SEGMENTS), F.ceil(F.col("n") / SEGMENT)) / F.col("n"))
     return (
-        placed.groupBy("item_id", "n", quarter.alias("quarter"))
+        placed.groupBy("item_id", "n", segment.alias("segment"))
         .agg(F.max(F.struct(F.length("word").alias("chars"), (-F.col("offset")).alias("back"), F.col("word"))).alias("p"))
         .select("p.word", (-F.col("p.back")).alias("offset"), "n")
         .distinct()
     )
 
 
+def cut(docs: DataFrame, windows: DataFrame, *more: str) -> DataFrame:
+    """The ``words`` of each window (``key``, ``start``, ``n`` and the columns ``more``) in every document with its key."""
+    lists = stored(windows.groupBy("key").agg(F.collect_list(F.struct("start", "n", *more)).alias("windows")), "windows")
+    total = lists.agg(F.sum(F.size("windows"))).first()[0] or 0
+    texts = docs.join(F.broadcast(lists) if total <= BROADCAST_WINDOWS else lists, "key")
+    slices = let(words(F.col("text")), lambda word: F.transform("windows", lambda w: F.struct(w.alias("at"), F.slice(word, w["start"] + 1, w["n"]).alias("words"))))
+    return texts.select("doc_id", "key", F.explode(slices).alias("w")).select("doc_id", "key", "w.at.*", "w.words")
+
+
+def quotes(docs: DataFrame, items: DataFrame, threshold: float, *ids: str) -> DataFrame:
+    """One row per text with the columns ``ids`` and item quoted in it: ``item_id``, ``similarity`` and ``first_word``."""
+    items = items.select("item_id", words(F.col("text")).alias("words")).select("*", F.size("words").alias("n")).where("n > 0")
+    items = stored(items.withColumn("row", F.monotonically_increasing_id()), "benchmark")
+    said = docs.select("key", F.posexplode(words(F.col("text"))).alias("at", "word"))
+    places = broadcast_if_small(stored(pivots(items), "pivots"))
+    windows = said.join(places, "word").select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n").distinct()
+
+    # Copies of a text share its windows, so each window gets a number of its own.
+    spoken = cut(docs, windows).withColumn("row", F.monotonically_increasing_id()).select("key", "start", "n", "row", F.explode("words").alias("word"))
+    printed = fingerprints(spoken, "key", "start", "n", "row").select("key", "start", "n", "print", F.explode(blocks(F.col("print"))).alias("block"))
+    marked = fingerprints(items.select("row", F.explode("words").alias("word")), "row").withColumnRenamed("print", "item_print")
+    keyed = items.join(marked, "row").select("row", "n", "item_print", F.explode(nearby_blocks(F.col("item_print"))).alias("block"))
+    near = printed.join(broadcast_if_small(stored(keyed, "blocks")), ["n", "block"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+
+    pairs = cut(docs, near.select("key", "start", "n", "row").distinct(), "row")
+    known = broadcast_if_small(items.select("row", "item_id", shingles(F.col("words")).alias("item_shingles")))
+    alike = let(shingles(F.col("words")), lambda own: similarity(own, F.col("item_shingles")))
+    return (
+        pairs.join(known, "row")
+        .groupBy(*ids, "item_id")
+        .agg(F.max(F.struct(alike.alias("similarity"), (-F.col("start")).alias("back"))).alias("best"))
+        .where(F.col("best.similarity") >= threshold)
+        .select(*ids, "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"))
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -99,43 +148,16 @@ def find_leaks(
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """One row per document and benchmark item quoted in it: ids, ``similarity`` and the quote's ``first_word`` (from 0)."""
-    items = benchmark.select(F.col(item_id).alias("item_id"), words(F.col(item_text)).alias("words"))
-    items = items.select("*", F.size("words").alias("n")).where("n > 0")
-    items = stored(items.select("item_id", "n", "words", simhash(F.col("words")).alias("item_print"), shingles(F.col("words")).alias("item_shingles")), "benchmark")
-    places = broadcast_if_small(stored(pivots(items), "pivots"))
-
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
-    said = docs.select("key", F.posexplode(words(F.col("text"))).alias("at", "word"))
-    windows = (
-        said.join(places, "word")
-        .select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "n")).alias("windows"))
-    )
-    cut = docs.join(broadcast_if_small(stored(windows, "windows"), BROADCAST_DOCUMENTS), "key").select(
-        "doc_id",
-        F.explode(
-            let(words(F.col("text")), lambda word: F.transform("windows", lambda w: F.struct(w["start"], w["n"], F.slice(word, w["start"] + 1, w["n"]).alias("words"))))
-        ).alias("w"),
-    ).select("doc_id", "w.*")
-    printed = cut.select("*", simhash(F.col("words")).alias("print")).select("*", F.explode(blocks(F.col("print"))).alias("block"))
-    keyed = items.select("item_id", "n", "item_print", "item_shingles", F.explode(blocks(F.col("item_print"))).alias("block"))
-    near = printed.join(keyed, ["n", "block"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
-    # Pairs that share several blocks are verified once, at the first of them.
-    near = near.where(F.col("block") == F.get(F.array_intersect(blocks(F.col("print")), blocks(F.col("item_print"))), F.lit(0)))
-    verified = near.select("doc_id", "item_id", "start", similarity(shingles(F.col("words")), F.col("item_shingles")).alias("similarity"))
-    return (
-        verified.where(F.col("similarity") >= threshold)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
-        .select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"))
-    )
+    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
+    return quotes(docs, items, threshold, "doc_id")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that quote a benchmark item."""
-    leaked = broadcast_if_small(stored(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked"))
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    """``docs`` without those that quote a benchmark item. Documents are told apart by their texts, so ids may be null or repeated."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    leaked = stored(quotes(keyed, benchmark.select("item_id", "text"), THRESHOLD, "key").select(F.col("key").alias("leaked")).distinct(), "leaked")
+    return docs.join(broadcast_if_small(leaked), F.xxhash64(docs["text"]) == F.col("leaked"), "left_anti")
 
 
 def leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from mirante.llm.decontaminate import BLOCKS, blocks, find_leaks, simhash, without_leaks, words
+from mirante.llm.decontaminate import RADIUS, blocks, find_leaks, fingerprints, nearby_blocks, pivots, without_leaks, words
 from mirante.sources.tables import read_table
 
 
@@ -65,12 +65,39 @@ def test_close_fingerprints_share_a_block(spark):
     pairs = []
     for _ in range(200):
         a = rng.getrandbits(63)
-        pairs.append((a, a ^ sum(1 << b for b in rng.sample(range(63), BLOCKS - 1))))
+        pairs.append((a, a ^ sum(1 << b for b in rng.sample(range(63), RADIUS))))
     frame = spark.createDataFrame(pairs, "a long, b long")
-    assert frame.where(~F.arrays_overlap(blocks(F.col("a")), blocks(F.col("b")))).count() == 0
-
-
-def test_simhash_is_the_majority_of_word_hashes(spark):
-    row = spark.createDataFrame([("one two three four four",)], "text string").select(
-        simhash(words(F.col("text"))).alias("f"), F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("h")).first()
-    assert row.f == sum(1 << b for b in range(63) if sum(h >> b & 1 for h in row.h) * 2 > 5)
+    assert frame.where(~F.arrays_overlap(blocks(F.col("a")), nearby_blocks(F.col("b")))).count() == 0
+
+
+def test_fingerprint_is_the_majority_of_word_hashes(spark):
+    said = spark.createDataFrame([(1, w) for w in "one two three four four".split()], "id long, word string")
+    hashes = [r.h for r in said.select(F.xxhash64("word").alias("h")).collect()]
+    assert fingerprints(said, "id").first().print == sum(1 << b for b in range(63) if sum(h >> b & 1 for h in hashes) * 2 > 5)
+
+
+def test_quotes_with_changed_pivot_words(spark):
+    """Of a long item each pivot word but one is changed, a pair of them at a time as far as the threshold allows. Made up for the test."""
+    rng = random.Random(5)
+    item = prose(rng, 300).split()
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    offsets = sorted(r.offset for r in pivots(items.select("item_id", words(F.col("text")).alias("words"), F.lit(300).alias("n"))).collect())
+    assert len(offsets) == 8
+    rows = []
+    for first in range(8):
+        quote = list(item)
+        for k in range(4):
+            quote[offsets[(first + k) % 8]] = "changed"
+        rows.append((first, prose(rng, 30) + " " + " ".join(quote) + " " + prose(rng, 30)))
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {r.doc_id for r in found} == set(range(8))
+
+
+def test_null_ids_and_copies(spark):
+    """One quoting document without an id takes no other with it; copies go together."""
+    rng = random.Random(6)
+    item = prose(rng, 30)
+    rows = [(None, item), (None, "clean " * 40), (None, None), (3, "a " + item), (3, "a " + item), (3, "also clean"), (4, "a " + item)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string")
+    kept = without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted([rows[1], rows[2], rows[5]], key=str)
