@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.llm.joins import broadcast_if_small
-from mirante.llm.spans import SPAN_TYPE, count_kind, describe, find_spans, let, no_spans, overlaps, replace_spans
+from mirante.llm.spans import SPAN_TYPE, apart, count_kind, describe, find_spans, let, no_spans, replace_spans
 from mirante.session import stored
 from mirante.sources.tables import read_table
 
@@ -163,9 +163,9 @@ def disclosing_terms(
     pairs = stored(pairs.select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= least), "disclosing")
 
     close = mentions.select("entity", "context", F.explode("terms.term").alias("term")).groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"))
-    apart = in_unlike_texts(met.join(broadcast_if_small(pairs), ["entity", "term"], "left_semi"), texts.select("key", "sketch"), min_contexts)
+    unlike = in_unlike_texts(met.join(broadcast_if_small(pairs), ["entity", "term"], "left_semi"), texts.select("key", "sketch"), min_contexts)
     kind = F.when(F.max("disclosure") >= remove_at, "removed_term").otherwise("general_term").alias("kind")
-    everywhere = pairs.join(apart, ["entity", "term"], "left_semi").groupBy("term").agg(kind)
+    everywhere = pairs.join(unlike, ["entity", "term"], "left_semi").groupBy("term").agg(kind)
     close = pairs.join(close.where(F.col("contexts") >= min_contexts), ["entity", "term"], "left_semi")
     return everywhere, met.select("key", "entity", "term").join(broadcast_if_small(stored(close, "close-terms")), ["entity", "term"]).groupBy("key", "term").agg(kind)
 
@@ -216,7 +216,7 @@ def personal_spans(
     return found.select("doc_id", "key", "base").join(broadcast_if_small(spans, BROADCAST_TEXTS), "key", "left").select(
         "doc_id",
         "base",
-        F.filter(F.coalesce("terms", no_spans()), lambda t: ~overlaps(t, F.col("base"))).alias("terms"),
+        apart(F.coalesce("terms", no_spans()), F.col("base")).alias("terms"),
     )
 
 

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.llm.spans import count_kind, describe, find_spans, let, no_spans, overlaps, replace_spans
+from mirante.llm.spans import apart, count_kind, describe, find_spans, let, no_spans, replace_spans
 from mirante.sources.tables import read_table
 
 KEYWORDS = "(?i:password|passwd|secret|token|api_?key)"
@@ -120,7 +120,7 @@ def secret_spans(text: Column, ratios: list[float], threshold: float = THRESHOLD
         secret_patterns(text),
         lambda base: F.struct(
             base.alias("base"),
-            F.filter(find_spans(text, token, "random"), lambda s: (randomness(s["match"], ratios) > threshold) & ~overlaps(s, base)).alias("random"),
+            F.filter(apart(find_spans(text, token, "random"), base), lambda s: randomness(s["match"], ratios) > threshold).alias("random"),
         ),
     )
 
