@@ -3,9 +3,14 @@
 Fixed patterns find the common forms. Other keys are told from ordinary
 identifiers by two first-order Markov models over characters, one of random
 strings and one of ordinary identifiers: a token is a secret if the mean
-log-likelihood ratio per character pair exceeds ``threshold``. Both models are
-counts of character pairs in labelled samples, so they are at most 65 x 65
-numbers whatever the sample's size.
+log-likelihood ratio per character pair exceeds ``threshold``, and the sum over
+all pairs ``EVIDENCE``, which asks more of each pair the shorter a token is.
+Both models are counts of character pairs in labelled samples, so they are at
+most 66 x 66 numbers whatever the sample's size.
+
+Tokens from ``SHORT_TOKEN`` characters on are scored if they mix letters with
+digits, or put a capital after a small letter; others from ``MIN_TOKEN`` on.
+Numbers and UUIDs are ordinary identifiers.
 
 Null texts count as empty; repeated rows give repeated results; ids may be null.
 """
@@ -27,12 +32,15 @@ ACCESS = "AKIA[A-Z0-9]{16,}+"
 HEX = "(?<![0-9a-f])[0-9a-f]{24,}+"
 KINDS = ("assign", "access", "hex")
 
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_"
-TOKEN_CHARS = "A-Za-z0-9+/_"
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+TOKEN_CHARS = "A-Za-z0-9+/_-"
+SHORT_TOKEN = 12
 MIN_TOKEN = 20
+ORDINARY = r"^(?:[0-9+/_-]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
 #: Documents, chosen by a hash of their id, whose tokens train the models.
 SAMPLE_DOCS = 2_000
 THRESHOLD = 0.5
+EVIDENCE = 14.0
 
 
 def secret_patterns(text: Column) -> Column:
@@ -60,12 +68,13 @@ def labelled_tokens(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     chosen = docs.select(F.col(doc_id).alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample_docs)
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(chosen), "id", "left_semi")
-    words = F.regexp_extract_all("text", F.lit(rf"(?<![{TOKEN_CHARS}])[A-Za-z_]{{5,}}+(?![{TOKEN_CHARS}])"), F.lit(0))
+    words = F.regexp_extract_all("text", F.lit(rf"(?<![{TOKEN_CHARS}])[A-Za-z_-]{{5,}}+(?![{TOKEN_CHARS}])"), F.lit(0))
     values = F.transform(
         F.filter(secret_patterns(F.col("text")), lambda s: s["kind"] != "access"),
         lambda s: F.regexp_extract(s["match"], rf"[{TOKEN_CHARS}]+$", 0),
     )
-    digests = F.transform(words, lambda w: F.translate(F.base64(F.unhex(F.sha2(w, 256))), "=", ""))
+    digest = lambda w: F.translate(F.base64(F.unhex(F.sha2(w, 256))), "=", "")
+    digests = F.transform(words, lambda w: F.when(F.length(w) % 2 == 0, digest(w)).otherwise(F.translate(digest(w), "+/", "-_")))
     return texts.select(
         F.explode(
             F.concat(
@@ -112,15 +121,22 @@ def randomness(token: Column, ratios: list[float]) -> Column:
     return total / (F.length(token) - 1)
 
 
-def secret_spans(text: Column, ratios: list[float], threshold: float = THRESHOLD, min_token: int = MIN_TOKEN) -> Column:
+def looks_random(token: Column, ratios: list[float], threshold: float) -> Column:
+    pairs = F.length(token) - 1
+    return ~token.rlike(ORDINARY) & let(randomness(token, ratios), lambda mean: (mean > threshold) & (mean * pairs > EVIDENCE))
+
+
+def secret_spans(text: Column, ratios: list[float], threshold: float = THRESHOLD) -> Column:
     """A struct of pattern matches as ``base`` and random-looking tokens as ``random`` (both spans)."""
-    token = rf"(?<![{TOKEN_CHARS}])[{TOKEN_CHARS}]{{{min_token},}}+"
+    char = f"[{TOKEN_CHARS}]"
+    mixed = f"(?={char}*?(?:[0-9][+/_-]*[A-Za-z]|[A-Za-z][+/_-]*[0-9]|[a-z][A-Z]))"
+    token = rf"(?<!{char})(?:{char}{{{MIN_TOKEN},}}+|{mixed}{char}{{{SHORT_TOKEN},}}+)"
     text = F.coalesce(text, F.lit(""))
     return let(
         secret_patterns(text),
         lambda base: F.struct(
             base.alias("base"),
-            F.filter(apart(find_spans(text, token, "random"), base), lambda s: randomness(s["match"], ratios) > threshold).alias("random"),
+            F.filter(apart(find_spans(text, token, "random"), base), lambda s: looks_random(s["match"], ratios, threshold)).alias("random"),
         ),
     )
 

@@ -41,7 +41,7 @@ def models(spark, tables_dir):
 
 def test_patterns_equal_plain_ones(spark):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
-    rows = find_secrets(docs, [0.0] * 65 * 65).collect()
+    rows = find_secrets(docs, [0.0] * 66 * 66).collect()
     assert {r.doc_id: ",".join(f"{s.kind}:{s.start}:{s.end}" for s in r.base) for r in rows} == {i: plain_spans(t) for i, t in enumerate(ODD)}
 
 
@@ -76,4 +76,19 @@ def test_random_key_is_redacted_and_prose_kept(spark, tables_dir):
 def test_empty_inputs(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, base int")
     ratios = train(labelled_tokens(docs))
-    assert ratios == [0.0] * 65 * 65 and find_secrets(docs, ratios).count() == 0
+    assert ratios == [0.0] * 66 * 66 and find_secrets(docs, ratios).count() == 0
+
+
+def test_held_out_keys_of_all_lengths(spark, tables_dir):
+    """Keys in the alphabet of URLs are found whole, and names of files, settings and addresses left alone."""
+    rng, ratios = random.Random(7), models(spark, tables_dir)
+    keys = [(f"key {n}", base64.urlsafe_b64encode(rng.randbytes(n)).decode()[:n]) for n in (12, 16, 20, 43) for _ in range(200)]
+    words = sorted({w for r in read_table(spark, tables_dir, "documents").limit(300).collect() for w in re.findall(r"\b[a-z]{4,}\b", r.text or "")})
+    styles = ["{0}-{1}-{2}", "{0}_{1}_v2", "{0}/{1}/2024", "{0}-{1}-1984", "{3}{4}7", "2024-05-17-0001", "123e4567-e89b-12d3-a456-426614174000"]
+    names = [("name", rng.choice(styles).format(*w, w[0].title(), w[1].title())) for w in (rng.sample(words, 3) for _ in range(800))]
+    docs = spark.createDataFrame([(kind, f"here {text} stands") for kind, text in keys + names], "doc_id string, text string")
+    whole = F.exists(F.concat("base", "random"), lambda s: s["end"] - s["start"] > F.element_at(F.split("doc_id", " "), -1).try_cast("int") - 4)
+    shares = find_secrets(docs, ratios).groupBy("doc_id").agg(F.avg(F.coalesce(whole, F.lit(False)).cast("int")).alias("whole"), F.avg((F.size("random") > 0).cast("int")).alias("any"))
+    found = {r.doc_id: r for r in shares.collect()}
+    assert found["name"].any <= 0.005
+    assert found["key 12"].whole >= 0.9 and found["key 16"].whole >= 0.97 and min(found["key 20"].whole, found["key 43"].whole) >= 0.99
