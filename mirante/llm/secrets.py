@@ -40,7 +40,7 @@ ORDINARY = r"^(?:[0-9+/_-]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}
 #: Documents, chosen by a hash of their id, whose tokens train the models.
 SAMPLE_DOCS = 2_000
 THRESHOLD = 0.5
-EVIDENCE = 14.0
+EVIDENCE = 12.0
 
 
 def secret_patterns(text: Column) -> Column:

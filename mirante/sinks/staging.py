@@ -9,6 +9,8 @@ executor only re-runs its tasks and never leaves partial files visible.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,12 @@ def with_date_partitions(df: DataFrame, date_col) -> DataFrame:
     )
 
 
-def write_date_partitioned(df: DataFrame, path: str, mode: str = "append", partition_cols=PARTITION_COLUMNS) -> None:
+def run_folder(path: str, run_id: str) -> str:
+    """Where the rows of one run lie in a table: in a partition ``run_id``, without characters that paths can't hold."""
+    return f"{path}/run_id={re.sub(r'[^0-9A-Za-z._-]+', '-', run_id)}"
+
+
+def write_date_partitioned(df: DataFrame, path: str, mode: str = "append", partition_cols=PARTITION_COLUMNS, run_id: str | None = None) -> None:
     """Write with one folder per partition value; the partition columns live only in folder names.
 
     Rows are clustered by partition value with a rebalance, so each task
@@ -56,21 +63,24 @@ def write_date_partitioned(df: DataFrame, path: str, mode: str = "append", parti
     small ones. ``replace`` overwrites only the partitions present in ``df``;
     an empty frame therefore adds or replaces no partition, without a separate
     emptiness check (which would compute ``df`` twice).
+
+    With a ``run_id`` the rows become those of that run: a run that is started
+    again replaces what it wrote before, all of it, and leaves other runs alone.
     """
     clustered = df.hint("rebalance", *partition_cols)
     (
-        clustered.write.mode(_MODES.get(mode, mode))
-        .option("partitionOverwriteMode", "dynamic")
+        clustered.write.mode(_MODES.get(mode, mode) if run_id is None else "overwrite")
+        .option("partitionOverwriteMode", "dynamic" if run_id is None else "static")
         .option("compression", "zstd")
         .partitionBy(*partition_cols)
-        .parquet(path)
+        .parquet(path if run_id is None else run_folder(path, run_id))
     )
 
 
-def append_audit_log(rows: DataFrame, path: str, time_col: str = "event_time") -> None:
-    """Append outcome rows to an audit log partitioned by the event's date."""
+def append_audit_log(rows: DataFrame, path: str, time_col: str = "event_time", run_id: str | None = None) -> None:
+    """Append outcome rows to an audit log partitioned by the event's date; with a ``run_id`` they replace that run's."""
     dated = rows.withColumn("event_date", F.to_date(F.col(time_col)))
-    write_date_partitioned(dated, path, mode="append", partition_cols=["event_date"])
+    write_date_partitioned(dated, path, partition_cols=["event_date"], run_id=run_id)
 
 
 class MissingFileDateError(ValueError):
