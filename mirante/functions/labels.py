@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lower-case three-letter Portuguese month abbreviations, January to December.
-PT_MONTHS = ["jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez"]
+# Month abbreviations as the reports write them, January to December.
+PT_MONTHS = ["jan", "fev", "mar", "abr", "maio", "jun", "jul", "ago", "set", "out", "nov", "dec"]
 
 SIZE_UNITS = ["KiB", "MiB", "GiB", "TiB"]
 

@@ -107,12 +107,11 @@ FROM request_log WHERE NOT coalesce(success, false)
 
 
 def _json_items(text):
-    """The elements of a JSON array, each as JSON text; objects and arrays as they were written."""
-    items = F.from_json(text, "array<string>")
-    plain = F.exists(items, lambda i: F.coalesce(~i.rlike(r"^\s*[\[{]"), F.lit(True)))
-    typed = F.from_json(text, "array<variant>")
-    quoted = F.zip_with(items, typed, lambda i, v: F.when(F.schema_of_variant(v) == "STRING", F.to_json(v)).otherwise(i))
-    return F.when(plain, quoted).otherwise(items)
+    """The elements of a JSON array, each as JSON text; null unless the whole text is one array."""
+    # Within brackets, anything that follows the array is an error or a second element.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
+    items = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)).try_cast("array<variant>"))
+    return F.transform(items, lambda i: F.coalesce(F.to_json(i), F.lit("null")))
 
 
 def api_records(log: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.documents.markup import case_page_udf, fields_udf, table_rows_udf
+from mirante.documents.markup import case_page_udf, fields_udf, record_link_udf, table_rows_udf
 from mirante.functions.text import normalize_case_id
 from mirante.session import scratch_path
 from mirante.sinks.staging import write_staging
@@ -85,20 +85,16 @@ def audit_court_cases(pages: DataFrame) -> DataFrame:
 
 
 def search_record_links(pages: DataFrame) -> DataFrame:
-    href = F.regexp_extract("html", r"""\shref\s*=\s*["']?(/processo/(\d+))["'\s>]""", 1)
-    rec = F.regexp_extract("html", r"""\shref\s*=\s*["']?/processo/(\d+)["'\s>]""", 1)
-    path = F.regexp_extract(href, r"(/processo/\d+)$", 1)
+    """The first record that each result page links to; comments and other attributes hold no links."""
     base = F.regexp_extract("url", r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)", 1)
-    has = rec != ""
-    record_url = F.when(has, F.concat(base, path))
-    restricted = F.lower(F.regexp_replace(F.regexp_replace("html", r"<[^>]*>", ""), r"(\s|&nbsp;)+", " ")).contains(RESTRICTED_NOTICE)
-    return pages.select(
+    found = pages.select("page_id", base.alias("base"), record_link_udf(F.col("html")).alias("found"))
+    found = found.select(
         "page_id",
-        F.when(has, rec.try_cast("bigint")).alias("record_id"),
-        record_url.alias("record_url"),
-        restricted.alias("restricted"),
-        F.when(has, F.when(restricted, record_url).otherwise(F.concat(record_url, F.lit("/pecas")))).alias("document_url"),
+        F.col("found.record").try_cast("bigint").alias("record_id"),
+        F.concat("base", F.lit("/processo/"), "found.record").alias("record_url"),
+        F.lower("found.text").contains(RESTRICTED_NOTICE).alias("restricted"),
     )
+    return found.withColumn("document_url", F.when(F.col("restricted"), F.col("record_url")).otherwise(F.concat("record_url", F.lit("/pecas"))))
 
 
 SEARCH_RECORD_LINKS_SQL = r"""

@@ -115,7 +115,7 @@ FROM f
 
 
 def code_group(code, ranges=CODE_GROUP_RANGES):
-    """Group label ``lo-hi`` of the first range holding ``code``, else ``?``.
+    """Group label ``lo–hi`` (with an en dash) of the first range holding ``code``, else ``?``.
 
     A code is in lo..hi when ``code >= lo`` and its first ``len(hi)`` characters
     are ``<= hi``, so longer codes under the upper bound (``Y891``) are included.
@@ -124,7 +124,7 @@ def code_group(code, ranges=CODE_GROUP_RANGES):
     expr = None
     for lo, hi in ranges:
         cond = (code >= F.lit(lo)) & (F.substring(code, 1, len(hi)) <= F.lit(hi))
-        label = F.lit(f"{lo}-{hi}")
+        label = F.lit(f"{lo}–{hi}")
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return F.when(code.isNull(), F.lit(UNKNOWN_GROUP)).otherwise(expr.otherwise(F.lit(UNKNOWN_GROUP)))
 
@@ -136,7 +136,7 @@ def episode_code_groups(ep: DataFrame, ranges=CODE_GROUP_RANGES) -> DataFrame:
 
 def _code_group_sql(code: str) -> str:
     whens = " ".join(
-        f"WHEN {code} >= '{lo}' AND substr({code}, 1, {len(hi)}) <= '{hi}' THEN '{lo}-{hi}'"
+        f"WHEN {code} >= '{lo}' AND substr({code}, 1, {len(hi)}) <= '{hi}' THEN '{lo}–{hi}'"
         for lo, hi in CODE_GROUP_RANGES
     )
     return f"CASE WHEN {code} IS NULL THEN '?' {whens} ELSE '?' END"

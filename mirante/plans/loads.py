@@ -153,6 +153,37 @@ FROM load_log WHERE destination_table IS NOT NULL GROUP BY destination_table
 """
 
 
+#: The tables that each project reads.
+CONSUMERS = {
+    "historico_clinico": ("atendimento_historico", "paciente_historico"),
+    "farmacia": ("estoque_movimento_historico", "prescricao_historico"),
+    "vacinacao": ("vacina_historico", "paciente_historico"),
+    "gazeta": ("diario_materias",),
+}
+
+
+def stale_table_projects(log: DataFrame, as_of, consumers: dict[str, tuple[str, ...]] = CONSUMERS) -> DataFrame:
+    """Projects that use a table not loaded on ``as_of``'s day, with these tables and the least of their last load times.
+
+    A table that the log doesn't know counts as never loaded; then ``waiting_since`` is null.
+    """
+    uses = [(p, t) for p, tables in consumers.items() for t in tables]
+    wanted = log.sparkSession.createDataFrame(uses, "project string, destination_table string")
+    waiting = wanted.join(stale_tables(log, as_of), "destination_table", "left").where(~F.coalesce("updated_today", F.lit(False)))
+    since = F.when(F.bool_and(F.col("last_updated").isNotNull()), F.min("last_updated"))
+    return waiting.groupBy("project").agg(F.array_sort(F.collect_set("destination_table")).alias("tables"), since.alias("waiting_since"))
+
+
+def stale_table_projects_sql(as_of: str) -> str:
+    uses = ", ".join(f"('{p}', '{t}')" for p, tables in CONSUMERS.items() for t in tables)
+    return f"""
+WITH s AS ({stale_tables_sql(as_of)}), u(project, t) AS (VALUES {uses})
+SELECT project, list_sort(list(DISTINCT t)) AS tables,
+  CASE WHEN bool_and(last_updated IS NOT NULL) THEN min(last_updated) END AS waiting_since
+FROM u LEFT JOIN s ON s.destination_table = u.t WHERE NOT coalesce(updated_today, false) GROUP BY project
+"""
+
+
 def load_durations(log: DataFrame) -> DataFrame:
     done = log.where(
         F.col("finished_at").isNotNull() & F.col("started_at").isNotNull() & (F.col("finished_at") >= F.col("started_at"))
@@ -307,6 +338,11 @@ def stale_tables_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     return stale_tables(log, as_of or latest_update(log))
 
 
+def stale_table_projects_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    log = load_log(spark, tables_dir)
+    return stale_table_projects(log, as_of or latest_update(log))
+
+
 def load_durations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_durations(load_log(spark, tables_dir))
 

@@ -51,14 +51,6 @@ def import_sheet(grid: DataFrame, path: str) -> DataFrame:
     return table
 
 
-def load_roster(files: DataFrame, path: str, sep: str = ";") -> DataFrame:
-    """Read a roster export, clean its column names, drop repeated rows and stage it (replacing)."""
-    raw = read_delimited(files, sep=sep).drop("_source_file", "_corrupt_record")
-    table = sanitize_columns(raw).distinct()
-    write_staging(table, path, mode="replace")
-    return table
-
-
 FAILING = ("fail", "error")
 KEPT = ("fail", "error", "warn")
 

@@ -228,3 +228,42 @@ def active_users_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_monitor_alerts_job(spark: SparkSession, tables_dir: str, as_of=None, environment: str = "prod") -> DataFrame:
     ev = usage_events(spark, tables_dir)
     return usage_monitor_alerts(ev, as_of or newest_event(ev), environment)
+
+
+# ---------------------------------------------------------------- sessions
+
+
+def user_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Working sessions: a user's events of which each comes at most ``gap`` after the one before.
+
+    Events without a user are left out. Sessions are merged while rows stream through the sorted partition, so a
+    shared account with a large share of all events is never held in memory.
+    """
+    kind = F.lower("tipo_evento")
+    return (
+        events.where(F.trim("autor_cpf") != "")
+        .groupBy("autor_cpf", F.session_window("created_at", gap).alias("session"))
+        .agg(
+            F.min("created_at").alias("started_at"),
+            F.max("created_at").alias("ended_at"),
+            F.count("*").alias("events"),
+            F.count_if(kind.startswith("busca") | kind.startswith("consulta")).alias("lookups"),
+            F.count_if(F.coalesce(F.col("resultado") != "200", F.lit(True))).alias("errors"),
+        )
+        .drop("session")
+    )
+
+
+USER_SESSIONS_SQL = """
+WITH e AS (SELECT *, created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE AS gap FROM usage_events
+           WHERE trim(autor_cpf) <> '' WINDOW w AS (PARTITION BY autor_cpf ORDER BY created_at, id)),
+s AS (SELECT *, count(*) FILTER (WHERE gap) OVER (PARTITION BY autor_cpf ORDER BY created_at, id) AS session FROM e)
+SELECT autor_cpf, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS events,
+  count(*) FILTER (WHERE regexp_matches(lower(tipo_evento), '^(busca|consulta)')) AS lookups,
+  count(*) FILTER (WHERE resultado IS DISTINCT FROM '200') AS errors
+FROM s GROUP BY autor_cpf, session
+"""
+
+
+def user_sessions_job(spark: SparkSession, tables_dir: str, gap: str = "30 minutes") -> DataFrame:
+    return user_sessions(read_table(spark, tables_dir, "usage_events"), gap)

@@ -44,7 +44,7 @@ def _search_reader(transport, slices, page_size):
 
         def read(self, partition) -> Iterator[tuple]:
             start, end = partition.value
-            scroll = None
+            scroll, found = None, False
             while True:
                 page = transport.search(start, end, size, scroll)
                 shards = page.get("_shards") or {}
@@ -55,16 +55,20 @@ def _search_reader(transport, slices, page_size):
                 for h in hits:
                     body = h.get("_source")
                     if body is not None:
+                        found = True
                         yield (start, end, reported, json.dumps(body, ensure_ascii=False, sort_keys=True))
                 scroll = page.get("_scroll_id")
                 if not hits or scroll is None:
                     break
+            if not found:
+                # The slice's reported count matters even without a hit.
+                yield (start, end, reported, None)
 
     return Reader()
 
 
 def read_search_slices(spark: SparkSession, transport, slices: Sequence[tuple[str, str]], page_size: int = 5000) -> DataFrame:
-    """Hits of every closed date slice as JSON text, with the count the index reported for the slice."""
+    """Hits of every closed date slice as JSON text, with the count the index reported; a slice without hits has one row with a null hit."""
     slices = [(str(s), str(e)) for s, e in slices]
 
     class SearchSource(DataSource):

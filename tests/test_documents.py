@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from mirante.documents import markup
 from mirante.plans import cases, gazette
 
@@ -183,3 +185,35 @@ def test_direction_marks_are_dropped_from_fields():
     from mirante.documents.markup import clean_field
 
     assert clean_field("a\u200e\u202ab\u00ad c") == "ab c"
+
+
+def test_links_in_comments_are_no_links(spark):
+    pages = spark.createDataFrame(
+        [(1, "https://c.gov/b", '<!-- <a href="/processo/9">x</a> --><a title=\'href="/processo/8"\' href="/processo/7/x">y</a><a href="/processo/0005">r</a>'), (2, "https://c.gov", None)],
+        "page_id long, url string, html string")
+    assert [tuple(r) for r in cases.search_record_links(pages).orderBy("page_id").collect()] == [
+        (1, 5, "https://c.gov/processo/0005", False, "https://c.gov/processo/0005/pecas"), (2, None, None, False, None)]
+
+
+def test_digest_names_failed_sources(spark, tables_dir):
+    """Load statuses and a federal article made up for the test."""
+    articles, pages = (gazette.web_pages(spark, tables_dir, kind) for kind in ("article", "case"))
+    day = str(articles.agg(F.max("edition_date")).first()[0])
+    d, m, y = day[8:], day[5:7], day[:4]
+    federal = spark.createDataFrame([("f.xml", "7", f"{d}/{m}/{y}", "Saúde", "Portaria", "Primeiro\n\nSegundo"), ("f.xml", "8", "01/01/1999", "Saúde", "x", "y")],
+                                    "source_path string, id string, pubDate string, artCategory string, titulo string, texto string")
+
+    def digest(city, nation, federal=federal):
+        log = spark.createDataFrame([("gazeta_municipal", city), ("gazeta_federal", nation)], "source string, status string")
+        t = F.lit(day + " 10:00:00").cast("timestamp_ntz")
+        log = log.select("source", "status", F.lit(day).cast("date").alias("reference_date"), t.alias("updated_at"), t.alias("started_at"), t.alias("finished_at"),
+                         F.monotonically_increasing_id().alias("log_id"), (F.col("status") == "success").alias("success"), F.lit("r").alias("run_id"), F.lit(None).cast("string").alias("error_message"))
+        rows = gazette.gazette_digest(articles, pages, log, day, federal=federal).collect()
+        assert len({(r.digest_status, tuple(r.failed_sources)) for r in rows}) == 1
+        return rows[0].digest_status, rows[0].failed_sources, {r.source for r in rows}, sorted(r.entry for r in rows if r.article_id)
+
+    both = {"gazeta_municipal", "gazeta_federal"}
+    assert digest("success", "success") == ("content", [], both, ["Primeiro", "Segundo"])
+    assert digest("failed", "success") == ("content_with_warning", ["gazeta_municipal"], {"gazeta_federal"}, ["Primeiro", "Segundo"])
+    assert digest("failed", "success", federal.limit(0)) == ("extraction_failed", ["gazeta_municipal"], {None}, [])
+    assert digest("success", "failed") == ("content_with_warning", ["gazeta_federal"], {"gazeta_municipal"}, [])

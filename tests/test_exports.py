@@ -53,3 +53,11 @@ def test_weekly_baseline_counts_empty_weeks(spark, tables_dir):
     made = spark.createDataFrame(visits, "id bigint, created_at timestamp_ntz, cid_codigo string").selectExpr("*", f"'{site}' as cnes")
     rows = hospital.weekly_diagnosis_trends(fields.unionByName(made, allowMissingColumns=True), sites).orderBy("week").collect()
     assert (rows[-1].category, rows[-1].visits, rows[-1].baseline, rows[-1].ratio) == ("J10", 6, 2.0, 3.0) and rows[0].baseline is None
+
+
+def test_rosters_with_other_column_orders(spark, tmp_path):
+    """Rosters made up for the test."""
+    exports_of = [("x/profissionais/a.csv", "Nome;Função\nAna;médica\nAna;médica"), ("x/profissionais/b.csv", "FUNÇÃO;Nome;Ramal\nenfermeiro;Rui;12")]
+    spark.createDataFrame([(p, t.encode()) for p, t in exports_of], "path string, content binary").write.parquet(str(tmp_path / "source_exports.parquet"))
+    table = exports.staff_roster_load_job(spark, str(tmp_path), path=str(tmp_path / "roster"))
+    assert sorted(tuple(r) for r in table.select("nome", "funcao", "ramal").collect()) == [("Ana", "médica", None), ("Rui", "enfermeiro", "12")]

@@ -123,3 +123,15 @@ def test_federal_articles(spark):
     assert a.texto == "T\nCorpo x\nAna\nBia\nChefe"
     assert (a.assinaturas, a.cargos) == ("Ana; Bia", "Chefe")
     assert sorted(r.source_path for r in failed.collect()) == ["gs://g/d/bad.xml", "gs://g/d/bad.zip"]
+
+
+def test_only_whole_classes_mark_signers(spark):
+    xml = '<xml><article id="1"><body><Identifica> T </Identifica><Texto><![CDATA[<p class="pre-assina">A &amp; B</p><p class="x assina">C</p><!-- <p>no</p> -->]]></Texto></body></article></xml>'
+    files = spark.createDataFrame([("a.xml", xml.encode())], "path string, content binary")
+    row = feeds.federal_articles(files)[0].first()
+    assert (row.titulo, row.texto, row.assinaturas, row.cargos) == ("T", "A & B\nC", "C", "")
+
+
+def test_headers_that_are_not_utf8(spark):
+    files = spark.createDataFrame([("a.csv", "Código;Preço\n1;2".encode("latin-1"))], "path string, content binary")
+    assert [(r.original, r.sanitized) for r in feeds.sanitized_headers(files).collect()] == [("Código", "codigo"), ("Preço", "preco")]

@@ -48,7 +48,7 @@ def test_ages_examples(spark):
 def test_code_group_examples(spark):
     df = spark.createDataFrame([("Y891",), ("X99",), ("Z00",), (None,), ("w20",)], "c string")
     out = [r.g for r in df.select(inc.code_group(F.upper(F.col("c"))).alias("g")).collect()]
-    assert out == ["Y85-Y89", "X85-Y09", "?", "?", "W20-W49"]
+    assert out == ["Y85–Y89", "X85–Y09", "?", "?", "W20–W49"]
 
 
 def test_report_carries_the_counts_of_its_day(spark, tables_dir):

@@ -36,7 +36,7 @@ def test_modified_label(spark):
         [(dt.datetime(2024, 3, 1, 3, 0, tzinfo=dt.timezone.utc),), (dt.datetime(2024, 5, 2, 15, 7, tzinfo=dt.timezone.utc),)],
         "t timestamp")
     out = [r.l for r in df.select(short_local_time(local_wall_clock(F.col("t"))).alias("l")).collect()]
-    assert out == ["01/mar", "02/mai 12:07"]
+    assert out == ["01/mar", "02/maio 12:07"]
 
 
 def test_expired(spark, tables_dir):

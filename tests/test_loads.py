@@ -97,3 +97,9 @@ def test_load_gaps_example(spark):
     log = spark.createDataFrame(rows, "source string, cnes string, reference_date date, success boolean")
     got = sorted(((r.cnes or ""), r.missing_date.day) for r in loads.load_gaps(log).collect())
     assert got == [("", 2), ("a", 2), ("a", 3)]
+
+
+def test_stale_table_projects(spark, tables_dir):
+    for as_of in ("2024-06-20 12:00:00", "2030-01-01 00:00:00"):
+        out = loads.stale_table_projects_job(spark, tables_dir, as_of=as_of)
+        assert_same(out, tables_dir, loads.stale_table_projects_sql(as_of))

@@ -48,3 +48,15 @@ def test_page_number(spark):
         "p string",
     )
     assert [r.n for r in df.select(u.page_number(F.col("p")).alias("n")).collect()] == [2, None, None, None, None, None]
+
+
+def test_user_sessions(spark, tables_dir):
+    assert_same(u.user_sessions_job(spark, tables_dir), tables_dir, u.USER_SESSIONS_SQL)
+
+
+def test_thirty_minutes_continue_a_session(spark):
+    """Made-up events: exactly half an hour apart, and a microsecond more."""
+    times = ["2024-01-01 23:45:00", "2024-01-02 00:15:00", "2024-01-02 00:45:00.000001"]
+    events = spark.createDataFrame([("1", t, "Consulta", "200") for t in times] + [(" ", times[0], "Login", "500")], "autor_cpf string, t string, tipo_evento string, resultado string")
+    rows = u.user_sessions(events.withColumn("created_at", F.col("t").cast("timestamp_ntz"))).orderBy("started_at").collect()
+    assert [(r.events, r.lookups, r.errors) for r in rows] == [(2, 2, 0), (1, 1, 0)]
