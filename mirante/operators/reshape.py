@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.operators.conform import sanitize_names
@@ -17,6 +17,12 @@ def zip_series(df: DataFrame, times: str, values: str, n: int = 24, keep=()) ->
     )
 
 
+def keep_matching(df: DataFrame, keys: DataFrame, on: str | Column, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``on`` occurs in the column ``key`` of ``keys``. Neither side passes through the driver."""
+    wanted = keys.select(F.col(key).alias("__key"))
+    return df.join(wanted, (F.col(on) if isinstance(on, str) else on) == F.col("__key"), "left_semi")
+
+
 def promote_header(grid: DataFrame, row_col: str = "row_no", cells_col: str = "cells", lowercase: bool = True,
                    on_repeat: str = "error") -> DataFrame:
     """Use the first row of a grid as column names (cleaned and lower-cased); the rest are the data rows.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.dates import instant, local_date, sql_time
 from mirante.operators.ranking import global_rank
+from mirante.operators.reshape import keep_matching
 from mirante.sources.tables import read_table
 
 PRICE_PER_TIB_USD = 6.25
@@ -119,12 +120,17 @@ def job_cost_usd(statement_type, bytes_billed):
 
 def transform_run_cost(spark: SparkSession, jobs: DataFrame, rates: DataFrame, start: str, end: str,
                        datasets=None, day: str | None = None, default_rate: float | None = None) -> DataFrame:
-    """Cost of one transformation run's tagged jobs inside [start, end], in USD and BRL."""
+    """Cost of one transformation run's tagged jobs inside [start, end], in USD and BRL.
+
+    ``datasets`` (a table with ``dataset_id``, or a list) keeps only the jobs that wrote to them.
+    """
     tagged = jobs.where(
         F.col("query").startswith(TRANSFORM_TAG) & F.col("creation_time").between(instant(start), instant(end))
     )
     if datasets is not None:
-        tagged = tagged.where(F.col("destination.dataset_id").isin(list(datasets)))
+        if not isinstance(datasets, DataFrame):
+            datasets = spark.createDataFrame([(d,) for d in datasets], "dataset_id string")
+        tagged = keep_matching(tagged, datasets, "destination.dataset_id", "dataset_id")
     day = day or str(spark.range(1).select(local_date(instant(end))).first()[0])
     rate = rate_for_day(spark, rates, day, default_rate)
     cost = job_cost_usd(F.col("statement_type"), F.col("total_bytes_billed"))

@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirante.operators.conform import sanitize_columns, stringify
+from mirante.sinks.staging import run_folder
+
 _SYSTEM_SCHEMAS = ("information_schema", "pg_catalog", "sys", "SYS", "SYSIBM", "SYSCAT", "SYSCS_DIAG", "SYSSTAT")
 
 
@@ -82,30 +86,35 @@ def read_db_batches(spark: SparkSession, url: str, table: str, key: str, ts_col:
     return df.withColumnRenamed("id", "gid") if "id" in df.columns else df
 
 
-def read_db_shards(spark: SparkSession, shards: Mapping[str, str], table: str,
-                   properties: Mapping[str, str] | None = None) -> tuple[DataFrame | None, DataFrame]:
-    """One table from many per-site databases, tagged ``_cnes``, and one outcome row per shard.
+def load_db_shards(shards: Mapping[str, Callable[[], DataFrame]], path: str, run_id: str, spark: SparkSession, parallel: int = 4) -> DataFrame:
+    """Stage one table from many per-site databases, and return one outcome row per site.
 
-    A shard is read by its own JDBC scan; opening it is checked first, so a
-    site whose database is missing or refuses the login is reported as
-    failed while the others load.
+    ``shards`` gives for each site a function that opens its table, such as
+    ``partial(spark.read.jdbc, url, table)``. Every site is read and committed by
+    a write of its own, ``parallel`` at a time. So one that cannot be opened, or
+    fails half way, is reported as failed while the others load, and a repeated
+    run replaces what it staged before. Columns may differ between sites;
+    ``staged_shards`` reads them together.
     """
-    frames, outcomes = [], []
-    for site, url in shards.items():
+
+    def load(site: str) -> tuple:
         try:
-            df = spark.read.jdbc(url, table, properties=dict(properties or {}))
-            empty = df.limit(1).count() == 0
-            frames.append(df.withColumn("_cnes", F.lit(site)))
-            outcomes.append((site, "empty" if empty else "success", None))
-        except Exception as e:
-            outcomes.append((site, "failed", str(e)))
-    status = spark.createDataFrame(outcomes, "cnes string, status string, error_message string")
-    if not frames:
-        return None, status
-    data = frames[0]
-    for f in frames[1:]:
-        data = data.unionByName(f, allowMissingColumns=True)
-    return data, status
+            rows = stringify(sanitize_columns(shards[site]()))
+            folder = run_folder(f"{path}/_cnes={site}", run_id)
+            rows.write.mode("overwrite").option("compression", "zstd").parquet(folder)
+            n = spark.read.schema(rows.schema).parquet(folder).count()
+            return site, "success" if n else "empty", n, None
+        except Exception as error:
+            return site, "failed", None, f"{type(error).__name__}: {error}"
+
+    with ThreadPoolExecutor(parallel) as pool:
+        outcomes = list(pool.map(load, shards))
+    return spark.createDataFrame(outcomes, "cnes string, status string, table_rows bigint, error_message string")
+
+
+def staged_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all sites that ``load_db_shards`` staged, by column name; a column that a site lacks is null."""
+    return spark.read.option("mergeSchema", "true").option("basePath", path).parquet(f"{path}/_cnes=*")
 
 
 def snapshot_database(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,

@@ -4,8 +4,9 @@ import datetime as dt
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from mirante.sources.databases import range_predicates, resolve_since, window_predicate
+from mirante.sources.databases import load_db_shards, range_predicates, resolve_since, staged_shards, window_predicate
 
 
 def test_resolve_since():
@@ -31,3 +32,24 @@ def test_ranges_cover_exactly_once(low, width, batch):
 
 def test_empty_range():
     assert range_predicates("id", 5, 4, 10) == []
+
+
+def test_a_failing_shard_does_not_stop_the_others(spark, tmp_path):
+    """One site cannot be opened, another fails while it is read."""
+    def missing():
+        raise ConnectionError("no such database")
+
+    rows = spark.range(10)
+    shards = {
+        "11": lambda: rows.withColumn("Nome Social", F.lit("x")),
+        "12": missing,
+        "13": lambda: rows.withColumn("v", F.when(F.col("id") == 7, F.raise_error(F.lit("lost connection")).cast("string"))),
+        "14": lambda: rows.limit(0),
+        "15": lambda: rows,
+    }
+    for _ in range(2):
+        outcomes = {r.cnes: r for r in load_db_shards(shards, str(tmp_path), "day 1", spark).collect()}
+        assert {k: r.status for k, r in outcomes.items()} == {"11": "success", "12": "failed", "13": "failed", "14": "empty", "15": "success"}
+        assert outcomes["11"].table_rows == 10 and "no such database" in outcomes["12"].error_message and "lost connection" in outcomes["13"].error_message
+        staged = staged_shards(spark, str(tmp_path)).groupBy("_cnes").agg(F.count("*").alias("n"), F.count("Nome_Social").alias("named")).collect()
+        assert {(str(r._cnes), r.n, r.named) for r in staged} == {("11", 10, 10), ("15", 10, 0)}

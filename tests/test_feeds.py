@@ -2,8 +2,11 @@
 
 import datetime as dt
 import io
+import random
 import zipfile
 
+from pyspark.sql import functions as F
+
 from mirante.operators.conform import sanitize_name, sanitize_names
 from mirante.plans import feeds
 from mirante.sources.files import explode_archives, fixed_width_records
@@ -135,3 +138,29 @@ def test_only_whole_classes_mark_signers(spark):
 def test_headers_that_are_not_utf8(spark):
     files = spark.createDataFrame([("a.csv", "Código;Preço\n1;2".encode("latin-1"))], "path string, content binary")
     assert [(r.original, r.sanitized) for r in feeds.sanitized_headers(files).collect()] == [("Código", "codigo"), ("Preço", "preco")]
+
+
+def test_record_files_are_read_in_ranges(spark, tmp_path):
+    """A made-up file of 5,000 records and a short last one gives the same rows however it is cut."""
+    rng, dictionary = random.Random(1), b"a\nb\nc\nid J4\nname U3\n"
+    content = b"".join(i.to_bytes(4, "big") + bytes(rng.choices(range(97, 123), k=3)) + b"\n" for i in range(5_000)) + b"xy"
+    files = spark.createDataFrame([("f/t._S", content), ("f/t._Sd", dictionary), ("f/e._S", b""), ("f/e._Sd", dictionary)], "path string, content binary")
+    rows = [{tuple(r) for r in fixed_width_records(files, size).collect()} for size in (1, 1_000, 1 << 20)]
+    assert rows[0] == rows[1] == rows[2] and len(rows[0]) == 10_001
+    assert ("f/t._S", 4_999, 0, "id", "J4", "4999") in rows[0] and ("f/t._S", 5_000, -1, "_bad_record", None, "7879") in rows[0]
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        assert fixed_width_records(files, 1_000).where("field_index = 0").select(F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_files_of_a_folder(spark, tmp_path):
+    for name in ("a/x.tar.gz", "a/b/y.tar.gz", "a/z.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"123")
+    from mirante.sources.files import list_files
+
+    found = list_files(spark, str(tmp_path), "*.tar.gz", modified_after="2000-01-01T00:00:00").collect()
+    assert {(r.path.split("/")[-1], r.length) for r in found} == {("x.tar.gz", 3), ("y.tar.gz", 3)}
+    assert list_files(spark, str(tmp_path), modified_before="2000-01-01T00:00:00").count() == 0

@@ -56,3 +56,10 @@ def test_triage(spark):
     assert sorted(tuple(r) for r in kept.collect()) == [("m1", "fail", "ana@x.org", "x"), ("m2", "warn", "team@x.org", "y")]
     _, ok = notices.triage_results(results.where("status != 'FAIL'"), owners, "team@x.org")
     assert not ok
+
+
+def test_keep_matching(spark):
+    rows, keys = spark.range(6), spark.createDataFrame([(1,), (4,), (4,), (None,), (9,)], "k long")
+    from mirante.operators.reshape import keep_matching
+
+    assert [r.id for r in keep_matching(rows, keys, "id", "k").orderBy("id").collect()] == [1, 4]
