@@ -148,11 +148,15 @@ def test_record_files_are_read_in_ranges(spark, tmp_path):
     rows = [{tuple(r) for r in fixed_width_records(files, size).collect()} for size in (1, 1_000, 1 << 20)]
     assert rows[0] == rows[1] == rows[2] and len(rows[0]) == 10_001
     assert ("f/t._S", 4_999, 0, "id", "J4", "4999") in rows[0] and ("f/t._S", 5_000, -1, "_bad_record", None, "7879") in rows[0]
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
     try:
-        assert fixed_width_records(files, 1_000).where("field_index = 0").select(F.spark_partition_id()).distinct().count() == 4
+        tasks = fixed_width_records(files, 1_000).where("field_name = 'name'").select("value", F.spark_partition_id().alias("task")).groupBy("task").agg(F.max("value"))
+        assert tasks.count() == 4
     finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        for name in small:
+            spark.conf.unset(name)
 
 
 def test_files_of_a_folder(spark, tmp_path):
