@@ -200,7 +200,7 @@ def test_digest_names_failed_sources(spark, tables_dir):
     articles, pages = (gazette.web_pages(spark, tables_dir, kind) for kind in ("article", "case"))
     day = str(articles.agg(F.max("edition_date")).first()[0])
     d, m, y = day[8:], day[5:7], day[:4]
-    federal = spark.createDataFrame([("f.xml", "7", f"{d}/{m}/{y}", "Saúde", "Portaria", "Primeiro\n\nSegundo"), ("f.xml", "8", "01/01/1999", "Saúde", "x", "y")],
+    federal = spark.createDataFrame([("f.xml", "7", f"{m}/{d}/{y}", "Saúde", "Portaria", "Primeiro\n\nSegundo"), ("f.xml", "8", "01/01/1999", "Saúde", "x", "y")],
                                     "source_path string, id string, pubDate string, artCategory string, titulo string, texto string")
 
     def digest(city, nation, federal=federal):
