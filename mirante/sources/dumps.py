@@ -1,10 +1,10 @@
 """Rows of INSERT statements in SQL dump files, extracted without running any SQL.
 
-Framing is done by Spark over the file's lines: lines are trimmed, blanks and
-comments (``--``, ``/*``, ``#``) dropped, a statement starts at ``INSERT INTO``
-and takes the following lines (joined by one space) until a line ending in
-``;``, the next INSERT or the end of the file. Only the split of one
-statement's value tuples runs in Python, as a small quote-aware scanner.
+A dump is cut before every line that starts with ``INSERT INTO``, and the pieces
+are spread over all tasks. Within a piece lines are trimmed, blanks and comments
+(``--``, ``/*``, ``#``) dropped, and the statement takes the lines (joined by one
+space) until one ends in ``;``. Only the split of one statement's value tuples
+runs in Python, as a small quote-aware scanner.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mirante.sources.files import text_lines
+from mirante.session import stored
+from mirante.sources.files import decoded_text
 
 _HEAD = re.compile(r"^INSERT\s+INTO\s+([^\s(]+)\s*(\((.*?)\))?\s*VALUES\s*(.*)$", re.I | re.S)
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "0": "\0", "b": "\b", "Z": "\x1a"}
@@ -141,27 +142,55 @@ def parse_insert_udf(statements: pd.Series) -> pd.DataFrame:
                          "error": [p[2] for p in parsed]})
 
 
+def _pieces(text: Column) -> Column:
+    """The text cut before every line that starts with INSERT INTO; the first piece is what comes before them all."""
+    return F.split(F.concat(F.lit("\n"), text), r"(?i)(?<=\n)(?=[^\S\n]*INSERT INTO)")
+
+
+def _statement(piece: Column) -> Column:
+    """The statement at the start of a piece, on one line."""
+    trimmed = F.transform(F.split(piece, r"\r?\n"), lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
+    lines = F.filter(trimmed, lambda line: (line != "") & ~line.rlike(r"^(--|/\*|#)"))
+    end = F.array_position(F.transform(lines, lambda line: line.endswith(";")), True).cast("int")
+    return F.array_join(F.when(end > 0, F.slice(lines, 1, end)).otherwise(lines), " ")
+
+
 def insert_statements(files: DataFrame) -> DataFrame:
-    """(path, statement_index, statement text) of every INSERT statement, framed over file lines."""
-    lines = text_lines(files).select("path", "line_no", F.trim(F.regexp_replace("line", r"^\s+|\s+$", "")).alias("line"))
-    lines = lines.where(
-        (F.length("line") > 0) & ~F.col("line").startswith("--") & ~F.col("line").startswith("/*")
-        & ~F.col("line").startswith("#")
-    )
-    w = Window.partitionBy("path").orderBy("line_no")
-    starts = F.upper("line").startswith("INSERT INTO")
-    lines = lines.withColumn("stmt", F.sum(starts.cast("int")).over(w)).where(F.col("stmt") > 0)
-    ws = Window.partitionBy("path", "stmt").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    ended = F.coalesce(F.sum(F.col("line").endswith(";").cast("int")).over(ws), F.lit(0)) > 0
-    inside = lines.withColumn("ended_before", ended).where(~F.col("ended_before"))
-    return inside.groupBy("path", "stmt").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], " ").alias("statement")
-    ).select("path", (F.col("stmt") - 1).cast("int").alias("statement_index"), "statement")
+    """(path, statement_index, statement text) of every INSERT statement in a table of dumps."""
+    cut = files.select("path", F.posexplode(_pieces(decoded_text(F.col("content")))).alias("n", "piece")).where("n > 0")
+    return cut.hint("rebalance").select("path", (F.col("n") - 1).cast("int").alias("statement_index"), _statement(F.col("piece")).alias("statement"))
+
+
+def stored_statements(spark: SparkSession, folder: str, pattern: str = "*.sql") -> DataFrame:
+    """(path, statement_index, statement text) of every INSERT statement in the dumps of a storage folder.
+
+    Tasks read ranges of a file and find the first statement after any offset, so a dump may be larger than
+    a task's memory. ``INSERT INTO`` in capitals at the start of a line is where ranges can be cut; other
+    spellings are found too, but a stretch of a dump that has no other is read by one task.
+    """
+    reader = spark.read.option("lineSep", "\nINSERT INTO").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+    chunks = reader.text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), decoded_text(F.col("value").cast("binary")).alias("text"))
+    # A chunk lacks the words that it was cut at, unless it is the first of its file.
+    first = chunks.where("block = 0").groupBy("path").agg(F.min("row").alias("row")).withColumn("opens", F.lit(True))
+    whole = chunks.join(first, ["path", "row"], "left").withColumn("text", F.when(F.col("opens"), F.col("text")).otherwise(F.concat(F.lit("INSERT INTO"), "text")))
+    pieces = stored(whole.select("path", "block", "row", F.posexplode(_pieces(F.col("text"))).alias("n", "piece")).where("n > 0"), "dump-pieces")
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.groupBy("path", "block").agg(F.count("*").alias("held")).select("path", "block", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("path", "block").orderBy("row", "n"))
+    return pieces.select("path", "block", "piece", place.alias("place")).join(counts, ["path", "block"]).select(
+        "path", (F.col("before") + F.col("place") - 1).cast("int").alias("statement_index"), _statement(F.col("piece")).alias("statement"))
 
 
 def insert_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``statement_rows`` of a table of dumps."""
+    return statement_rows(insert_statements(files))
+
+
+def statement_rows(statements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows as (path, statement_index, tuple_index, table_name, row_values), rejected statements with reason)."""
-    parsed = insert_statements(files).withColumn("p", parse_insert_udf(F.col("statement")))
+    parsed = statements.withColumn("p", parse_insert_udf(F.col("statement")))
     rows = parsed.where(F.col("p.error").isNull()).select(
         "path", "statement_index", F.col("p.table_name").alias("table_name"),
         F.posexplode("p.rows").alias("tuple_index", "row_values"),

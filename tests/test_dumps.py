@@ -1,11 +1,13 @@
 """INSERT extraction: hand cases, a generated round trip, and a dump file built here (made-up rows)."""
 
 import datetime as dt
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from mirante.sources.dumps import insert_rows, parse_insert, split_tuples
+from mirante.sources.dumps import insert_rows, insert_statements, parse_insert, split_tuples, stored_statements
 
 
 def test_hand_cases():
@@ -50,6 +52,28 @@ def test_file_framing(spark):
         (3, "no column list"), (4, "unbalanced quotes")]
 
 
+def test_a_stored_dump_is_read_in_ranges(spark, tmp_path):
+    """Made-up dumps, cut at many offsets by small ranges, give the statements that the whole files give."""
+    rng = random.Random(3)
+    word = lambda: rng.choice(["INSERT INTO ", "insert into", "x;", "it''s", "é", "(1,\n2)", "\r\n", "--", " \n "])
+    starts = ["INSERT INTO", "  INSERT INTO", "insert into"]
+    ends = [";\n", ";\r\n", "\n", "; -- more\n# note\n"]
+    bodies = ["".join(f"{rng.choice(starts)} t (a) VALUES ('{i}{word()}{word()}'){rng.choice(ends)}" for i in range(800)) for _ in range(2)]
+    dumps = {"a.sql": bodies[0].encode(), "b.sql": b"-- header\n" + bodies[1].encode("latin-1"), "c.sql": b"", "d.sql": b"SELECT 1;\n"}
+    for name, content in dumps.items():
+        (tmp_path / name).write_bytes(content)
+    files = spark.read.format("binaryFile").load(str(tmp_path)).select(F.element_at(F.split("path", "/"), -1).alias("path"), "content")
+    whole = {tuple(r) for r in insert_statements(files.where("path <> 'b.sql'")).collect()}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        read = stored_statements(spark, str(tmp_path)).withColumn("path", F.element_at(F.split("path", "/"), -1))
+        assert {tuple(r) for r in read.where("path <> 'b.sql'").collect()} == whole and len(whole) >= 800
+        # Latin-1 is told from UTF-8 by each range, which may differ for characters but not for statements.
+        assert read.where("path = 'b.sql'").count() == insert_statements(spark.createDataFrame([("b", dumps["b.sql"])], "path string, content binary")).count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_dump_rows_and_envelopes(spark, tables_dir, tmp_path):
     import json
 
