@@ -10,6 +10,7 @@ import csv
 import gzip
 import io
 import re
+import struct
 import sys
 import tarfile
 import zipfile
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from mirante.operators.conform import sanitize_name, unique_names
 
-UNREADABLE = (OSError, EOFError, RuntimeError, zlib.error, zipfile.BadZipFile, tarfile.TarError)
+UNREADABLE = (OSError, EOFError, RuntimeError, ValueError, struct.error, zlib.error, zipfile.BadZipFile, tarfile.TarError)
 ROWS_PER_BATCH = 1_000
 
 
@@ -67,6 +68,27 @@ def archive_members(archives: DataFrame, wanted: str) -> DataFrame:
     return archives.where("content is not null").select("path", "content").mapInArrow(unpack, "path string, member string, content binary, error string")
 
 
+def explode_archives(files: DataFrame, suffix: str = ".zip") -> DataFrame:
+    """One row per member of each archive, and one row per other file passing through as itself.
+
+    target_path is the archive's folder plus the member's inner path. An archive that can't be read gives one failed row.
+    """
+    is_archive = F.lower("path").endswith(suffix)
+    folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    members = archive_members(files.where(is_archive), "").select(
+        F.col("path").alias("source_path"), F.col("member").alias("member_path"),
+        F.when(F.col("member").isNotNull(), F.concat(folder, F.lit("/"), "member")).alias("target_path"),
+        F.octet_length("content").cast("long").alias("member_length"), F.col("content").alias("data"),
+        F.when(F.col("error").isNull(), "ok").otherwise("failed").alias("status"),
+    )
+    plain = files.where(~is_archive & F.col("content").isNotNull()).select(
+        F.col("path").alias("source_path"), F.lit(None).cast("string").alias("member_path"),
+        F.col("path").alias("target_path"), F.octet_length("content").cast("long").alias("member_length"),
+        F.col("content").alias("data"), F.lit("ok").alias("status"),
+    )
+    return members.unionByName(plain)
+
+
 def csv_records(content: bytes) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
     return csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors="replace", newline=""))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import os
 import random
 import zipfile
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from mirante.operators.conform import sanitize_name, sanitize_names
 from mirante.plans import feeds
-from mirante.sources.files import explode_archives, fixed_width_records
+from mirante.sinks.files import place_below, write_files
+from mirante.sources.archives import explode_archives
+from mirante.sources.files import fixed_width_records
 
 SCHEMA = "path string, modification_time timestamp, length long, content binary"
 
@@ -60,6 +63,33 @@ def test_archives(spark):
                    ("gs://b/f/t.txt", None, "gs://b/f/t.txt", 5, "ok")]
 
 
+def test_rows_become_files(spark, tmp_path):
+    """Made-up rows: files lie at their paths, also after a second run; nothing is replaced or leaves the folder."""
+    rows = spark.createDataFrame(
+        [(1, "gs://b/d/a.txt", b"one"), (2, "gs://b/e.txt", b""), (3, "gs://b/../../out.txt", b"x"), (4, None, None), (5, "gs://b/old.txt", b"new"), (6, "gs://b/d/a.txt", b"one")],
+        "id int, target_path string, data binary")
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b/old.txt").write_bytes(b"old")
+    for root in (str(tmp_path), f"file:{tmp_path}"):
+        done = {r.id: (r.file and r.file.removeprefix(str(tmp_path)), r.error) for r in write_files(rows, root).collect()}
+        assert done == {1: ("/b/d/a.txt", None), 2: ("/b/e.txt", None), 3: (None, "path leads out of the folder"), 4: (None, None),
+                        5: (None, "another file has this path"), 6: ("/b/d/a.txt", None)}
+    found = {str(f.relative_to(tmp_path)): f.read_bytes() for f in tmp_path.rglob("*") if f.is_file() and f.suffix != ".crc"}
+    assert found == {"b/d/a.txt": b"one", "b/e.txt": b"", "b/old.txt": b"old"}
+    assert place_below("/r", "") is None and place_below("/r", "a/") is None and place_below("/r", "/etc/x") == "/r/etc/x"
+
+
+def test_archive_members_lie_at_their_paths(spark, tables_dir, tmp_path):
+    for _ in range(2):
+        copied = feeds.drive_archive_copy_job(spark, tables_dir, path=str(tmp_path))
+    copies = spark.read.parquet(str(tmp_path / "copies")).collect()
+    assert copied.count() == len(copies) and any(c.member_path and c.file for c in copies)
+    assert all(os.path.getsize(c.file) == c.member_length for c in copies if c.file)
+    assert {c.error for c in copies if c.status == "ok" and not c.file} <= {"another file has this path"}
+    logged = spark.read.parquet(str(tmp_path / "audit_log")).agg(F.sum("table_rows")).first()[0]
+    assert logged == len(copies)
+
+
 def test_stock(spark):
     head = "sku;volume;peso_bruto;qtd_dispo;qtd_roma;preco_unitario;validade;dt_situacao;data_atualizacao\r\n"
     good = head + '1;"1,5";2;3;4;;06/05/2025 x;06/05/2024;06/05/2024 06:00:00\r\n;;;;;;;;\r\n'
