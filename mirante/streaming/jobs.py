@@ -9,7 +9,9 @@ they add nothing, so a restart at any point never duplicates or loses rows.
 Aggregating streams use update mode and upsert each micro-batch's changed
 groups into a result table: every batch's rows are written under their
 batch id (re-running a failed batch overwrites the same folder), and the
-current value of a group is its row from the highest batch id.
+current value of a group is its row from the highest batch id. Every
+``COMPACT_EVERY`` batches the current rows are written together, so that a
+read opens that one folder and the batches after it, not the whole history.
 """
 
 from __future__ import annotations
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 from mirante.plans.api import outcome_flags, rate_columns
 from mirante.plans.usage import page_number
 from mirante.session import scratch_path
-from mirante.sources.tables import table_path
+from mirante.sources.tables import read_or_none, table_path
 
 _EPOCH = "1970-01-01 00:00:00"
+COMPACT_EVERY = 50
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files: int = 100, schema=None) -> DataFrame:
@@ -50,19 +53,36 @@ def wall_clock_instant(ntz_col):
     return F.timestamp_micros(micros)
 
 
-def _upsert_batches(root: str):
+def _upsert_batches(root: str, keys: list[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(root))
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, root, keys, batch_id)
 
     return write
 
 
-def current_groups(spark: SparkSession, root: str, keys) -> DataFrame:
-    """Current rows of an upserted result table: per group, the row of the highest batch."""
+def compact(spark: SparkSession, root: str, keys: list[str], batch_id: int) -> None:
+    """Write the current rows up to a batch into one folder. Readers use it once it is logged as complete."""
+    _newest_rows(spark, root, keys).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root}/_compacted/upto={batch_id}")
+    spark.createDataFrame([(batch_id,)], "upto int").coalesce(1).write.mode("append").parquet(f"{root}/_compactions")
+
+
+def _newest_rows(spark: SparkSession, root: str, keys) -> DataFrame:
+    """Per group the row of the highest batch, from the newest compacted folder and the batches after it."""
     rows = spark.read.parquet(root)
+    log = read_or_none(spark, f"{root}/_compactions")
+    if log is not None:
+        upto = log.agg(F.max("upto")).first()[0]
+        rows = rows.where(F.col("batch_id") > upto).unionByName(spark.read.parquet(f"{root}/_compacted/upto={upto}"))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")
+    return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+
+
+def current_groups(spark: SparkSession, root: str, keys) -> DataFrame:
+    """Current rows of an upserted result table: per group, the row of the highest batch."""
+    return _newest_rows(spark, root, keys).drop("batch_id")
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -107,10 +127,10 @@ USAGE_KEYS = ["window_start", "tipo_evento", "resultado", "pagina"]
 
 
 def usage_windows_stream(events: DataFrame, output: str, checkpoint: str, width: str = "30 minutes",
-                         lateness: str | None = None) -> DataFrame:
+                         lateness: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run the windowed usage counts over a stream of events until the input is drained; return the result table."""
     counts = _window_bounds(usage_window_counts(events, width, lateness))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(output)), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(output, USAGE_KEYS, compact_every)), checkpoint)
     return current_groups(events.sparkSession, output, USAGE_KEYS)
 
 
@@ -132,6 +152,8 @@ FROM usage_events GROUP BY ALL
 
 # ---------------------------------------------------------------- request outcomes
 
+OUTCOME_KEYS = ["ap", "target_date"]
+
 
 def request_outcome_counts(log: DataFrame) -> DataFrame:
     flags = outcome_flags(log)
@@ -150,11 +172,11 @@ def with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def outcome_rates_stream(log: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def outcome_rates_stream(log: DataFrame, output: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run the per-area, per-day outcome counts over a stream of request logs; return rates from the result table."""
     counts = request_outcome_counts(log)
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(output)), checkpoint)
-    return with_rates(current_groups(log.sparkSession, output, ["ap", "target_date"]))
+    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(output, OUTCOME_KEYS, compact_every)), checkpoint)
+    return with_rates(current_groups(log.sparkSession, output, OUTCOME_KEYS))
 
 
 def request_outcome_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str) -> DataFrame:

@@ -65,3 +65,16 @@ def test_outcome_rates_over_many_batches(spark, tables_dir, tmp_path):
     stream = jobs.parquet_stream(spark, path, max_files=1, schema=schema)
     out = jobs.outcome_rates_stream(stream, str(tmp_path / "ro"), str(tmp_path / "ro_ckpt"))
     assert_same(out, tables_dir, REQUEST_OUTCOME_STREAM_SQL)
+
+
+def test_reads_start_from_compacted_rows(spark, tables_dir, tmp_path):
+    path, schema = _inbox(spark, tables_dir, "usage_events", tmp_path, parts=5)
+    stream = jobs.parquet_stream(spark, path, max_files=1, schema=schema)
+    out = jobs.usage_windows_stream(stream, str(tmp_path / "c"), str(tmp_path / "c_ckpt"), compact_every=2)
+    assert_same(out, tables_dir, jobs.USAGE_STREAM_SQL)
+    assert sorted(p.name for p in (tmp_path / "c/_compacted").iterdir()) == ["upto=1", "upto=3"]
+    read = {f.rsplit("/", 2)[1] for f in jobs.current_groups(spark, str(tmp_path / "c"), jobs.USAGE_KEYS).selectExpr("window_start").inputFiles()}
+    assert "upto=3" in read and "upto=1" not in read
+    # A crash before a compaction is logged leaves a folder that readers pass over.
+    (tmp_path / "c/_compacted/upto=9").mkdir()
+    assert_same(jobs.current_groups(spark, str(tmp_path / "c"), jobs.USAGE_KEYS), tables_dir, jobs.USAGE_STREAM_SQL)
