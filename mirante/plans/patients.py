@@ -9,7 +9,7 @@ from mirante.functions.text import clean_text, fold_accents
 from mirante.plans.hospital import summarize_versions, visit_records
 from mirante.plans.incidents import episodes
 from mirante.plans.lab import lab_batches, requests
-from mirante.session import scratch_path
+from mirante.session import scratch_path, stored
 
 UNKNOWN_BIRTH = "1900-01-01"
 
@@ -26,8 +26,8 @@ def name_key(name: Column, birth: Column) -> Column:
     return F.concat(F.upper(fold_accents(clean_text(name))), F.lit("|"), known)
 
 
-def patient_records(visits: DataFrame, ep: DataFrame, lab_requests: DataFrame) -> DataFrame:
-    """``kind``, ``record_id``, ``cpf``, ``name_key`` and ``contact`` of every record, from current visits, episodes and distinct requests."""
+def named_records(visits: DataFrame, ep: DataFrame) -> DataFrame:
+    """``kind``, ``record_id``, ``cpf``, ``name_key`` and ``contact`` of current visits and episodes."""
     return (
         visits.select(
             F.lit("visit").alias("kind"), F.concat_ws("|", "cnes", "id").alias("record_id"), id_number(F.col("paciente_cpf")).alias("cpf"),
@@ -35,11 +35,15 @@ def patient_records(visits: DataFrame, ep: DataFrame, lab_requests: DataFrame) -
         .union(ep.select(
             F.lit("episode"), F.col("episodio_id").cast("string"), id_number(F.col("paciente.cpf")),
             name_key(F.col("paciente.nome"), F.col("paciente.data_nascimento")), "entrada_datahora"))
-        .union(lab_requests.select("request_id", "paciente_cpf").dropDuplicates(["request_id"]).select(
-            F.lit("lab_request"), "request_id", id_number(F.col("paciente_cpf")), F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")))
     )
 
 
+def patient_records(visits: DataFrame, ep: DataFrame, lab_requests: DataFrame) -> DataFrame:
+    """``named_records`` and distinct lab requests, which have no names."""
+    return named_records(visits, ep).union(lab_requests.select("request_id", "paciente_cpf").dropDuplicates(["request_id"]).select(
+        F.lit("lab_request"), "request_id", id_number(F.col("paciente_cpf")), F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")))
+
+
 def link_records(records: DataFrame) -> DataFrame:
     """``records`` that belong to somebody, with their ``person_key`` and the person's ``cpf``.
 
@@ -67,3 +71,63 @@ def patient_registry_job(spark: SparkSession, tables_dir: str, path: str | None
     path = path or scratch_path(spark, "patient_links")
     link_records(records).write.mode("overwrite").parquet(path)
     return patient_registry(spark.read.parquet(path))
+
+
+# ---------------------------------------------------------------- probable duplicates
+
+
+def _cut(length: Column, pieces: int, i: int) -> tuple[Column, Column]:
+    """Start (from 0) and length of the i-th of nearly equal pieces of a text."""
+    start = lambda k: F.floor(length * k / pieces).cast("int")
+    return start(i), start(i + 1) - start(i)
+
+
+def similar_names(names: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of different names (``name``, ``other``) with one ``birth`` that are at most ``max_edits`` edits apart, each pair once.
+
+    If a name is cut into one piece more than there are edits, one piece stays whole: some i-th piece (from 0) has at
+    most i edits before it and the others after it, which bounds how far it moves. So names meet only if they share
+    such a piece, not all that share a birth date.
+    """
+    pieces, length = max_edits + 1, F.length("name")
+    key = lambda size, i, text: F.struct(size.alias("size"), F.lit(i).alias("i"), text.alias("text"))
+    own = [key(length, i, F.substring("name", at + 1, n)) for i in range(pieces) for at, n in [_cut(length, pieces, i)]]
+    moved = []
+    for shorter in range(max_edits + 1):
+        size = length - shorter
+        for i in range(pieces):
+            at, n = _cut(size, pieces, i)
+            for by in range(max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i) + 1):
+                fits = (size > 0) & (at + by >= 0) & (at + by + n <= length)
+                moved.append(F.when(fits, key(size, i, F.substring("name", at + by + 1, n))))
+    left = names.select("birth", "name", F.explode(F.array(*own)).alias("key"))
+    right = names.select("birth", F.col("name").alias("other"), F.explode(F.array_distinct(F.array_compact(F.array(*moved)))).alias("key"))
+    met = left.join(right, ["birth", "key"]).where("name <> other")
+    pairs = met.select("birth", F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other"))
+    near = pairs.withColumn("edits", F.levenshtein("name", "other", max_edits)).where("edits >= 0")
+    return near.distinct()
+
+
+def duplicate_patients(links: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of people with one birth date and names at most ``max_edits`` edits apart, for staff to review.
+
+    ``identified`` tells how many of the two have an id number.
+    """
+    known = links.where("name_key IS NOT NULL").select("person_key", F.to_date(F.right("name_key", F.lit(10))).alias("birth"),
+                                                       F.expr("left(name_key, length(name_key) - 11)").alias("name"))
+    people = stored(known.distinct(), "people-names")
+    names = people.select("birth", "name").distinct()
+    alike = similar_names(names, max_edits).union(names.select("birth", "name", "name", F.lit(0)))
+    pairs = (
+        alike.join(people.withColumnRenamed("person_key", "p"), ["birth", "name"])
+        .join(people.select("birth", F.col("name").alias("other"), F.col("person_key").alias("q")), ["birth", "other"])
+        .where("p <> q").select(F.least("p", "q").alias("person_a"), F.greatest("p", "q").alias("person_b"), "birth", "edits")
+    )
+    numbered = lambda person: (~F.col(person).contains("|")).cast("int")
+    return pairs.groupBy("person_a", "person_b").agg(F.min(F.struct("edits", "birth")).alias("n")).select(
+        "person_a", "person_b", F.col("n.birth").alias("birth_date"), "n.edits", (numbered("person_a") + numbered("person_b")).alias("identified"))
+
+
+def duplicate_patients_job(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    records = named_records(summarize_versions(visit_records(spark, tables_dir)), episodes(spark, tables_dir))
+    return duplicate_patients(link_records(records), max_edits)

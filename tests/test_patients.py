@@ -1,6 +1,8 @@
 """The register of people, on records made up for the tests."""
 
 import datetime
+import itertools
+import random
 
 from mirante.plans import patients
 
@@ -30,3 +32,33 @@ def test_every_record_with_a_number_counts(spark, tables_dir, tmp_path):
     people = patients.patient_registry_job(spark, tables_dir, str(tmp_path / "links"))
     total = people.selectExpr("sum(visits + episodes + lab_requests)").first()[0]
     assert total == spark.read.parquet(str(tmp_path / "links")).count() >= people.count() > 0
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_similar_names_are_all_found(spark):
+    """Made-up names of 1 to 9 letters from a small alphabet, with all pairs compared."""
+    rng = random.Random(5)
+    rows = {(datetime.date(1990, 1, rng.randint(1, 2)), "".join(rng.choices("ABÇ ", k=rng.randint(1, 9))).strip() or "A") for _ in range(250)}
+    names = spark.createDataFrame(sorted(rows), "birth date, name string")
+    for most in (1, 2):
+        expected = {(d, a, b, n) for (d, a), (e, b) in itertools.combinations(sorted(rows), 2) if d == e and (n := _edits(a, b)) <= most}
+        found = [tuple(r) for r in patients.similar_names(names, most).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_probable_duplicates(spark):
+    """Made-up people: a misspelt name, a second id number, two shared names, another birth date, a lab request."""
+    rows = [("1" * 11, "ANA LIMA|1990-01-01"), ("2" * 11, "ANA LIMA|1990-01-01"), ("ANNA LIMA|1990-01-01", "ANNA LIMA|1990-01-01"),
+            ("2" * 11, "ANNA LIMA|1990-01-01"), ("3" * 11, "ANA LIMA|1990-01-02"), ("4" * 11, None), ("1" * 11, "ANA LIMA|1990-01-01")]
+    found = patients.duplicate_patients(spark.createDataFrame(rows, "person_key string, name_key string")).collect()
+    born = datetime.date(1990, 1, 1)
+    assert {tuple(r) for r in found} == {("1" * 11, "2" * 11, born, 0, 2), ("1" * 11, "ANNA LIMA|1990-01-01", born, 1, 1), ("2" * 11, "ANNA LIMA|1990-01-01", born, 0, 1)}
+    assert len(found) == 3
