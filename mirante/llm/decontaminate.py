@@ -44,6 +44,8 @@ EDGES = [i * 63 // BLOCKS for i in range(BLOCKS + 1)]
 #: Counters of 21 bits, three in a 63-bit number: numbers of up to a million words fit.
 LANES = 21
 LANE_MASK = 1 | 1 << LANES | 1 << 2 * LANES
+#: Pivots up to this many are broadcast to the documents' words.
+MAX_PIVOTS = 1_000_000
 #: Windows up to this many are broadcast to their texts; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -115,12 +117,19 @@ def quotes(docs: DataFrame, items: DataFrame, threshold: float, *ids: str) -> Da
     """One row per text with the columns ``ids`` and item quoted in it: ``item_id``, ``similarity`` and ``first_word``."""
     items = items.select("item_id", words(F.col("text")).alias("words")).select("*", F.size("words").alias("n")).where("n > 0")
     items = stored(items.withColumn("row", F.monotonically_increasing_id()), "benchmark")
-    said = docs.select("key", F.posexplode(words(F.col("text"))).alias("at", "word"))
-    places = broadcast_if_small(stored(pivots(items), "pivots"))
-    windows = said.join(places, "word").select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n").distinct()
+    places = stored(pivots(items), "pivots")
+    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")
+    if places.count() <= MAX_PIVOTS:
+        # Windows are cut while their text is at hand, so texts aren't shuffled.
+        said = docs.select("key", words(F.col("text")).alias("words")).select("key", "words", F.posexplode("words").alias("at", "word"))
+        met = said.join(F.broadcast(places), "word").select("key", "words", start, "n")
+        windows = met.select("key", "start", "n", F.slice("words", F.col("start") + 1, F.col("n")).alias("words"))
+    else:
+        said = docs.select("key", F.posexplode(words(F.col("text"))).alias("at", "word"))
+        windows = cut(docs, said.join(places, "word").select("key", start, "n").distinct())
 
     # Copies of a text share its windows, so each window gets a number of its own.
-    spoken = cut(docs, windows).withColumn("row", F.monotonically_increasing_id()).select("key", "start", "n", "row", F.explode("words").alias("word"))
+    spoken = windows.withColumn("row", F.monotonically_increasing_id()).select("key", "start", "n", "row", F.explode("words").alias("word"))
     printed = fingerprints(spoken, "key", "start", "n", "row").select("key", "start", "n", "print", F.explode(blocks(F.col("print"))).alias("block"))
     marked = fingerprints(items.select("row", F.explode("words").alias("word")), "row").withColumnRenamed("print", "item_print")
     keyed = items.join(marked, "row").select("row", "n", "item_print", F.explode(nearby_blocks(F.col("item_print"))).alias("block"))

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from mirante.llm import decontaminate
 from mirante.llm.decontaminate import RADIUS, blocks, find_leaks, fingerprints, nearby_blocks, pivots, without_leaks, words
 from mirante.sources.tables import read_table
 
@@ -101,3 +102,9 @@ def test_null_ids_and_copies(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string")
     kept = without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted([rows[1], rows[2], rows[5]], key=str)
+
+
+def test_many_pivots_give_the_same_quotes(spark, small_tables_dir, monkeypatch):
+    found = {tuple(r) for r in decontaminate.leaks_job(spark, small_tables_dir).collect()}
+    monkeypatch.setattr(decontaminate, "MAX_PIVOTS", 0)
+    assert found and found == {tuple(r) for r in decontaminate.leaks_job(spark, small_tables_dir).collect()}
