@@ -52,7 +52,7 @@ def link_records(records: DataFrame) -> DataFrame:
     """
     known = records.where("cpf is not null and name_key is not null").groupBy("name_key").agg(F.min("cpf").alias("least"), F.max("cpf").alias("greatest"))
     numbered = records.where("cpf is not null").withColumn("person_key", F.col("cpf"))
-    named = records.where("cpf is null and name_key is not null").drop("cpf").join(known, "name_key", "left").where("least is null or least = greatest")
+    named = records.where("cpf is null and name_key is not null").drop("cpf").join(known.hint("merge"), "name_key", "left").where("least is null or least = greatest")
     return numbered.unionByName(named.withColumnRenamed("least", "cpf").drop("greatest").withColumn("person_key", F.coalesce("cpf", "name_key")))
 
 
@@ -76,35 +76,38 @@ def patient_registry_job(spark: SparkSession, tables_dir: str, path: str | None
 # ---------------------------------------------------------------- probable duplicates
 
 
-def _cut(length: Column, pieces: int, i: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of the i-th of nearly equal pieces of a text."""
-    start = lambda k: F.floor(length * k / pieces).cast("int")
-    return start(i), start(i + 1) - start(i)
+def _name_keys(name: Column, max_edits: int) -> Column:
+    """Hashes of pieces of ``name``; names at most ``max_edits`` edits apart share one.
+
+    If a name is cut into one piece more than there are edits, one stays whole: some i-th piece (from 0) has at most
+    i edits before it and the others after it. Counted from the nearer end, it moves by no more than the edits there,
+    and pieces have that much room. Their size comes from the length of the shorter name, which may be this or
+    another one; most lengths in question give the same size.
+    """
+    room = [min(i, max_edits - i) for i in range(max_edits + 1)]
+    size = lambda shorter: F.greatest(F.lit(0), F.floor((F.length(name) - shorter - sum(room)) / len(room))).cast("int")
+    keys = []
+    for shorter in range(max_edits + 1):
+        n = size(shorter)
+        for i, most in enumerate(room):
+            nearer = min(i, max_edits - i)
+            for moved in range(most + 1):
+                skipped = n * nearer + sum(room[:nearer]) + moved
+                start = skipped if i == nearer else F.length(name) - skipped - n
+                key = F.xxhash64(F.lit(i), F.substring(name, start + 1, n))
+                keys.append(F.when(n != size(shorter - 1), key) if shorter else key)
+    return F.array_compact(F.array(*keys))
 
 
 def similar_names(names: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs of different names (``name``, ``other``) with one ``birth`` that are at most ``max_edits`` edits apart, each pair once.
 
-    If a name is cut into one piece more than there are edits, one piece stays whole: some i-th piece (from 0) has at
-    most i edits before it and the others after it, which bounds how far it moves. So names meet only if they share
-    such a piece, not all that share a birth date.
+    Names meet only if they share a piece, not all that share a birth date. Both sides have several rows for each name,
+    so they are merged, never broadcast.
     """
-    pieces, length = max_edits + 1, F.length("name")
-    key = lambda size, i, text: F.struct(size.alias("size"), F.lit(i).alias("i"), text.alias("text"))
-    own = [key(length, i, F.substring("name", at + 1, n)) for i in range(pieces) for at, n in [_cut(length, pieces, i)]]
-    moved = []
-    for shorter in range(max_edits + 1):
-        size = length - shorter
-        for i in range(pieces):
-            at, n = _cut(size, pieces, i)
-            for by in range(max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i) + 1):
-                fits = (size > 0) & (at + by >= 0) & (at + by + n <= length)
-                moved.append(F.when(fits, key(size, i, F.substring("name", at + by + 1, n))))
-    left = names.select("birth", "name", F.explode(F.array(*own)).alias("key"))
-    right = names.select("birth", F.col("name").alias("other"), F.explode(F.array_distinct(F.array_compact(F.array(*moved)))).alias("key"))
-    met = left.join(right, ["birth", "key"]).where("name <> other")
-    pairs = met.select("birth", F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other"))
-    near = pairs.withColumn("edits", F.levenshtein("name", "other", max_edits)).where("edits >= 0")
+    keys = names.select("birth", "name", F.explode(_name_keys(F.col("name"), max_edits)).alias("key"))
+    met = keys.alias("a").join(keys.alias("b").hint("merge"), F.expr("a.key = b.key AND a.birth = b.birth AND a.name < b.name"))
+    near = met.select("a.birth", "a.name", F.col("b.name").alias("other"), F.levenshtein("a.name", "b.name", max_edits).alias("edits")).where("edits >= 0")
     return near.distinct()
 
 
@@ -116,11 +119,12 @@ def duplicate_patients(links: DataFrame, max_edits: int = 2) -> DataFrame:
     known = links.where("name_key IS NOT NULL").select("person_key", F.to_date(F.right("name_key", F.lit(10))).alias("birth"),
                                                        F.expr("left(name_key, length(name_key) - 11)").alias("name"))
     people = stored(known.distinct(), "people-names")
-    names = people.select("birth", "name").distinct()
-    alike = similar_names(names, max_edits).union(names.select("birth", "name", "name", F.lit(0)))
+    names = people.groupBy("birth", "name").agg(F.count("*").alias("people"))
+    shared = names.where("people > 1").select("birth", "name", "name", F.lit(0))
+    alike = similar_names(names.select("birth", "name"), max_edits).union(shared)
     pairs = (
-        alike.join(people.withColumnRenamed("person_key", "p"), ["birth", "name"])
-        .join(people.select("birth", F.col("name").alias("other"), F.col("person_key").alias("q")), ["birth", "other"])
+        alike.join(people.withColumnRenamed("person_key", "p").hint("merge"), ["birth", "name"])
+        .join(people.select("birth", F.col("name").alias("other"), F.col("person_key").alias("q")).hint("merge"), ["birth", "other"])
         .where("p <> q").select(F.least("p", "q").alias("person_a"), F.greatest("p", "q").alias("person_b"), "birth", "edits")
     )
     numbered = lambda person: (~F.col(person).contains("|")).cast("int")
@@ -130,4 +134,4 @@ def duplicate_patients(links: DataFrame, max_edits: int = 2) -> DataFrame:
 
 def duplicate_patients_job(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
     records = named_records(summarize_versions(visit_records(spark, tables_dir)), episodes(spark, tables_dir))
-    return duplicate_patients(link_records(records), max_edits)
+    return duplicate_patients(link_records(stored(records.select("cpf", "name_key").distinct(), "name-keys")), max_edits)

@@ -62,3 +62,11 @@ def test_probable_duplicates(spark):
     born = datetime.date(1990, 1, 1)
     assert {tuple(r) for r in found} == {("1" * 11, "2" * 11, born, 0, 2), ("1" * 11, "ANNA LIMA|1990-01-01", born, 1, 1), ("2" * 11, "ANNA LIMA|1990-01-01", born, 0, 1)}
     assert len(found) == 3
+
+
+def test_names_are_never_broadcast(spark, capsys):
+    """All people's names don't fit in one process, however small their table is when compressed."""
+    people = spark.createDataFrame([("1" * 11, "ANA LIMA|1990-01-01"), ("2" * 11, "ANNA LIMA|1990-01-01")], "person_key string, name_key string")
+    found = patients.duplicate_patients(people)
+    found.explain()
+    assert found.count() == 1 and "Broadcast" not in capsys.readouterr().out
