@@ -31,3 +31,12 @@ def test_all_articles_against_all_names(spark, small_tables_dir):
             if name in r.t and re.search(rf"(?<![^\W_]){re.escape(name)}(?![^\W_])", r.t):
                 expected[r.page_id, name] = expected.get((r.page_id, name), 0) + 1
     assert names and found == expected
+
+
+def test_long_articles_are_parsed_in_small_batches(spark, capsys):
+    """Arrow batches hold thousands of rows, too many for a task's memory when each is a whole page."""
+    found = gazette_paragraphs(spark.createDataFrame([(1, "<p>a</p><p class='x'>b</p>"), (2, None)], "page_id bigint, html string"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    assert [tuple(r) for r in found.collect()] == [(1, 0, "a", None, False), (1, 1, "b", "x", False)]
